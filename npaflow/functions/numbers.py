@@ -52,9 +52,11 @@ def parse_amount(cell: Column | str, null_tokens=NULL_TOKENS) -> Column:
     """Parse an amount or ratio cell to DOUBLE by the rule in the module docstring."""
     c = _col(cell)
     prefix = number_prefix(c)
+    # A non-empty prefix always holds a digit, so the digit test only runs for
+    # the rare cells that do not start with a number.
     return (
         F.when(is_null_token(c, null_tokens), F.lit(None).cast("double"))
-        .when(~cell_has_digit(c), F.lit(None).cast("double"))
         .when(prefix != "", prefix.try_cast("double"))
-        .otherwise(F.lit(0.0))
+        .when(cell_has_digit(c), F.lit(0.0))
+        .otherwise(F.lit(None).cast("double"))
     )

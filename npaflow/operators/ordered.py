@@ -10,13 +10,15 @@ one task, and one consolidated file can hold a large share of all lines. So
 each file is cut into buckets of at most ``bucket_lines`` consecutive line ids:
 
 1. every bucket is processed as its own window partition (bounded size);
-2. a small per-bucket summary (line count, marker count, last marker, first
-   subtotal) is computed from the result without another shuffle;
+2. a small per-bucket summary (line count, marker count, last marker) is an
+   aggregate over three narrow columns; Catalyst computes it from its own
+   columnar scan with map-side partial aggregation, so only one row per bucket
+   and task is shuffled;
 3. a window over the summary, one row per bucket, carries values across
    buckets, and is joined back on ``(file, bucket)``, the partitioning the
-   lines already have.
+   lines already have (adaptive execution broadcasts the summary when small).
 
-Only the summary, one row per bucket, is shuffled a second time.
+The wide lines are shuffled once.
 """
 
 from __future__ import annotations
@@ -123,7 +125,7 @@ def backfill_labels(
     # First label of each (bucket, block) piece; a block that continues past
     # its bucket takes its label from the nearest later bucket.
     pieces = df.groupBy(file_col, "block_id", _BUCKET).agg(
-        F.min_by("_label", F.when(F.col("_label").isNotNull(), F.col(order_col))).alias("_first_label")
+        F.min_by("_local_next", F.col(order_col)).alias("_first_label")
     )
     later = Window.partitionBy(file_col, "block_id").orderBy(F.col(_BUCKET).desc()).rowsBetween(
         Window.unboundedPreceding, -1

@@ -7,8 +7,8 @@ entity's rows to one task. Instead:
 
 1. rows are windowed per (entity, period): each row gets the previous row of
    its own period, and the first row of a period is marked;
-2. the last row of every (entity, period) is found by an aggregate that runs
-   on the same partitioning (no shuffle);
+2. the last row of every (entity, period) is found by an aggregate, combined
+   on the map side before its (small) shuffle;
 3. a window over that summary, one row per entity and period, gives each
    period the last row of the period before, joined back on the same keys.
 """
@@ -46,10 +46,11 @@ def previous_in_order(
     inner = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in tie_break] or [F.lit(0)])
     d = d.withColumn("_rn", F.row_number().over(inner))
     d = d.withColumns({f"_lag_{v}": F.lag(v).over(inner) for v in values})
+    # The last row of each (entity, period) is an aggregate that Catalyst
+    # computes with map-side partial aggregation from a narrow scan.
     last_struct = F.struct(*[F.col(v).alias(v) for v in values])
     if tie_break:
-        order_struct = F.struct(*[F.col(c) for c in tie_break])
-        last_row = F.max_by(last_struct, order_struct)
+        last_row = F.max_by(last_struct, F.struct(*[F.col(c) for c in tie_break]))
     else:
         last_row = F.max(last_struct)
     groups = d.groupBy(*keys).agg(last_row.alias("_last"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from npaflow.operators import cleaning, metrics, ordered, quality, summaries
 from npaflow.plans.tables import EXPORT_CELLS, PANEL, REPORT_LINES, output_path, read_table
 from npaflow.schema import CLEAN_COLUMNS, REPORT_TIE_BREAK
+from npaflow.session import materialize
 from npaflow.sources import panel as panel_io
 from npaflow.sources.versioned import VersionedTable
 
@@ -34,6 +35,11 @@ def _clean(spark: SparkSession, root: str, segments: str = "rules", keep=()) ->
     return cleaning.clean_report(_lines(spark, root), segments=segments, keep=keep)
 
 
+def _clean_shared(spark: SparkSession, root: str) -> DataFrame:
+    # For metrics whose plan reads the cleaned rows more than once.
+    return materialize(_clean(spark, root), "clean_report")
+
+
 # ---------------------------------------------------------------- report steps
 
 
@@ -298,7 +304,7 @@ def weighted_vs_simple_from_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def yoy_change_from_report(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.yoy_change(_clean(spark, root), tie_break=REPORT_TIE_BREAK)
+    return metrics.yoy_change(_clean_shared(spark, root), tie_break=REPORT_TIE_BREAK)
 
 
 def growth_divergence_from_report(spark: SparkSession, root: str) -> DataFrame:
@@ -310,7 +316,7 @@ def dispersion_from_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_n_concentration_from_report(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.top_n_concentration(_clean(spark, root), tie_break=REPORT_TIE_BREAK)
+    return metrics.top_n_concentration(_clean_shared(spark, root), tie_break=REPORT_TIE_BREAK)
 
 
 def volatility_from_report(spark: SparkSession, root: str) -> DataFrame:
@@ -318,7 +324,7 @@ def volatility_from_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zscore_anomalies_from_report(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.zscore_anomalies(_clean(spark, root), tie_break=REPORT_TIE_BREAK)
+    return metrics.zscore_anomalies(_clean_shared(spark, root), tie_break=REPORT_TIE_BREAK)
 
 
 def weighted_vs_simple_backfill(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,15 @@ from pyspark.sql import SparkSession
 
 # Settings that suit every job in this package: adaptive execution re-plans
 # joins and partition counts from runtime sizes, and timestamps stay in UTC.
+#
+# The cleaning projection (name rules, number parsing) fuses into one large
+# generated method; HotSpot skips JIT compilation of methods over 8000
+# bytecodes unless told otherwise, which makes that stage several times slower.
+JIT_OPTIONS = "-XX:-DontCompileHugeMethods"
+
 RECOMMENDED_CONF = {
+    "spark.driver.extraJavaOptions": JIT_OPTIONS,
+    "spark.executor.extraJavaOptions": JIT_OPTIONS,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -50,3 +58,19 @@ def shared_root(spark: SparkSession) -> str:
 def shared_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared folder, ``<spark.checkpoint.dir>/npaflow/<parts...>``."""
     return posixpath.join(shared_root(spark), "npaflow", *parts)
+
+
+def materialize(df, name: str = "intermediate"):
+    """Write ``df`` once to a fresh folder under the shared folder and read it back.
+
+    Use it when one result feeds several branches of a plan (a cleaned panel
+    read by both a global statistic and the rows it scores): the branches then
+    scan compact Parquet instead of recomputing the lineage. The folder is new
+    for every call and is never reused.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = shared_path(spark, "scratch", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
