@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from npaflow.functions.rounding import round_half_away as rnd
 from npaflow.functions.stats import sigma
 from npaflow.operators.sequence import previous_in_order
-from npaflow.schema import PANEL_TIE_BREAK
+from npaflow.schema import PANEL_TIE_BREAK, REPORT_TIE_BREAK
 
 YEAR, SEG, BANK, NPA, ADV, RATIO = "year", "bank_type", "banks", "gross_npas", "gross_advances", "npa_ratio"
 
@@ -80,6 +80,12 @@ def segment_yoy(panel: DataFrame) -> DataFrame:
     return s.select(YEAR, SEG, rnd("w").alias("segment_weighted_npa_ratio"), rnd("w_change").alias("segment_yoy_basis_point_change"))
 
 
+def _unique_by(tie_break: Sequence[str]) -> bool:
+    # Cleaned report rows are ordered by their line id, which no two rows share;
+    # panel rows may repeat exactly.
+    return tuple(tie_break) == tuple(REPORT_TIE_BREAK)
+
+
 def yoy_change(panel: DataFrame, tie_break: Sequence[str] = PANEL_TIE_BREAK) -> DataFrame:
     """Each bank's change in ratio from its previous row beside its segment's change
     in weighted ratio.
@@ -94,7 +100,7 @@ def yoy_change(panel: DataFrame, tie_break: Sequence[str] = PANEL_TIE_BREAK) ->
     # A NULL segment (possible when segments come from subtotal lines) is a group too.
     cond = (panel[YEAR] == seg["_y"]) & panel[SEG].eqNullSafe(seg["_t"])
     kept = panel.join(seg, cond, "inner").drop("_y", "_t")
-    lagged = previous_in_order(kept, [RATIO], tie_break=tie_break)
+    lagged = previous_in_order(kept, [RATIO], tie_break=tie_break, unique_rows=_unique_by(tie_break))
     return lagged.select(
         YEAR,
         SEG,
@@ -340,7 +346,7 @@ def ratio_deltas(panel: DataFrame, tie_break: Sequence[str] = PANEL_TIE_BREAK, e
     Columns: year, bank_type, banks, npa_ratio, previous_npa_ratio, delta, plus
     the input's other columns and ``previous_<extra>``.
     """
-    lagged = previous_in_order(panel, [RATIO, *extra], tie_break=tie_break)
+    lagged = previous_in_order(panel, [RATIO, *extra], tie_break=tie_break, unique_rows=_unique_by(tie_break))
     return lagged.withColumn("delta", F.col(RATIO) - F.col("previous_npa_ratio"))
 
 

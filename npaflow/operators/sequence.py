@@ -11,6 +11,15 @@ entity's rows to one task. Instead:
    on the map side before its (small) shuffle;
 3. a window over that summary, one row per entity and period, gives each
    period the last row of the period before, joined back on the same keys.
+
+Exact copies of a row are collapsed first: rows are counted per distinct row
+(map-side combined, so a row repeated millions of times costs one row per
+map task in the shuffle), the windows run over distinct rows, and the copies
+are expanded again. The first copy takes the previous distinct row's values,
+the others take their own (the previous row of a copy is an identical copy).
+A row with more than ``chunk_rows`` copies is expanded in chunks spread over
+tasks by hash, so no task generates more than ``chunk_rows`` copies of it.
+Inputs whose rows are unique (ordered by a line id) skip the collapse.
 """
 
 from __future__ import annotations
@@ -22,6 +31,12 @@ from pyspark.sql import functions as F
 
 _NULL = "_period_is_null"
 _KEY = "_period_key"
+_COPIES = "_copies"
+_CHUNK = "_chunk"
+_COPY = "_copy"
+
+# Most copies of one row that a single task expands.
+DEFAULT_CHUNK_ROWS = 1 << 16
 
 
 def previous_in_order(
@@ -31,14 +46,50 @@ def previous_in_order(
     period: str = "year",
     tie_break: Sequence[str] = (),
     prefix: str = "previous_",
+    unique_rows: bool = False,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
     """Add ``prefix + v`` for every ``v`` in ``values``: the value on the previous
     row of the same entity, ordering by ``period`` then ``tie_break`` ascending
     with NULLs first. The first row of an entity gets NULL; gaps in the period
     are not filled.
+
+    Rows that tie on ``period`` and ``tie_break`` are further ordered by their
+    remaining columns. ``unique_rows=True`` declares that no two rows are equal
+    (for example when ``tie_break`` holds a line id) and skips the collapse of
+    exact copies.
     """
-    values = list(values)
-    tie_break = list(tie_break)
+    if unique_rows:
+        return _previous_distinct(df, list(values), entity, period, list(tie_break), prefix)
+    if chunk_rows < 1:
+        raise ValueError("chunk_rows must be positive")
+    cols = df.columns
+    order = list(tie_break) + [c for c in cols if c not in (entity, period, *tie_break)]
+    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES))
+    lagged = _previous_distinct(distinct, list(values), entity, period, order, prefix)
+    # Copies 1..min(n, chunk_rows) expand where their distinct row is; the
+    # first one carries the previous distinct row's values.
+    head = lagged.withColumn(_COPY, F.explode(F.sequence(F.lit(1), F.least(F.col(_COPIES), F.lit(chunk_rows)).cast("int"))))
+    head = head.withColumns(
+        {prefix + v: F.when(F.col(_COPY) == 1, F.col(prefix + v)).otherwise(F.col(v)) for v in values}
+    ).select(*cols, *[prefix + v for v in values])
+    # Further copies come in chunks of at most chunk_rows, hashed over tasks.
+    n_chunks = F.ceil(F.col(_COPIES) / F.lit(chunk_rows)).cast("int")
+    tail = (
+        distinct.where(F.col(_COPIES) > chunk_rows)
+        .withColumn(_CHUNK, F.explode(F.sequence(F.lit(1), n_chunks - 1)))
+        .repartition(*cols, _CHUNK)
+    )
+    size = F.least(F.lit(chunk_rows), F.col(_COPIES) - F.col(_CHUNK) * chunk_rows).cast("int")
+    tail = tail.withColumn(_COPY, F.explode(F.sequence(F.lit(1), size))).select(
+        *cols, *[F.col(v).alias(prefix + v) for v in values]
+    )
+    return head.unionByName(tail)
+
+
+def _previous_distinct(
+    df: DataFrame, values: list[str], entity: str, period: str, tie_break: list[str], prefix: str
+) -> DataFrame:
     d = df.withColumns(
         {_NULL: F.col(period).isNull(), _KEY: F.coalesce(F.col(period), F.lit(0).cast(df.schema[period].dataType))}
     )
