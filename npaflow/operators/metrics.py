@@ -175,39 +175,85 @@ def _ratio_extremes(panel: DataFrame) -> DataFrame:
     return rows.groupBy(YEAR, SEG).agg(F.min(RATIO).alias("lo"), F.max(RATIO).alias("hi"), F.count(F.lit(1)).alias("n"))
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner equi-join where NULL keys match each other (a NULL segment is a group)."""
+    r = right.withColumnsRenamed({k: f"_r_{k}" for k in keys})
+    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
+    return left.join(r, cond, "inner").drop(*[f"_r_{k}" for k in keys])
+
+
+# Bins per group for the exact median, and the accuracy of the split points.
+MEDIAN_BINS = 32
+MEDIAN_SPLIT_ACCURACY = 1000
+
+
+def exact_median(
+    df: DataFrame, keys: Sequence[str], value: str, bins: int = MEDIAN_BINS, accuracy: int = MEDIAN_SPLIT_ACCURACY
+) -> DataFrame:
     """Exact median of ``value`` per ``keys`` group, NULLs skipped.
 
-    Each distinct value is counted once per group (map-side combined), then
-    running counts over the group's distinct values locate the middle ranks:
-    the middle value for an odd count, the mean of the two middle values for
-    an even one. Memory per task is bounded by the distinct values of a group,
-    and the window spills to disk when it grows.
+    No task ranks a whole group:
+
+    1. each distinct value is counted once per group (map-side combined);
+    2. approximate quantiles of a group's distinct values give ``bins - 1``
+       split points (a mergeable sketch, also combined on the map side), and
+       each distinct value falls in the bin of the split points below it;
+    3. per-bin counts and their running totals (at most ``bins`` rows per
+       group) locate the one or two bins that hold the middle ranks;
+    4. only the distinct values of those bins are ranked, by a window over
+       (group, bin); with the sketch's rank error of 1/``accuracy`` a bin holds
+       at most about 1/``bins`` + 2/``accuracy`` of its group's distinct values.
+
+    The middle value is returned for an odd count, the mean of the two middle
+    values for an even one; the split points only choose where to look, so the
+    result is exact.
 
     Columns: keys..., median, n, lo (minimum), hi (maximum).
     """
     keys = list(keys)
+    if bins < 1:
+        raise ValueError("bins must be positive")
     counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys).orderBy(value)
-    counts = counts.withColumns(
+    if bins > 1:
+        fractions = [i / bins for i in range(1, bins)]
+        splits = counts.groupBy(*keys).agg(F.percentile_approx(value, fractions, accuracy).alias("_splits"))
+        binned = _join_on(counts, splits, keys).select(
+            *keys, value, "_c", F.size(F.filter("_splits", lambda p: p < F.col(value))).alias("_bin")
+        )
+    else:
+        binned = counts.withColumn("_bin", F.lit(0))
+    per_bin = binned.groupBy(*keys, "_bin").agg(
+        F.sum("_c").alias("_bc"), F.min(value).alias("_blo"), F.max(value).alias("_bhi")
+    )
+    group = Window.partitionBy(*keys)
+    prior = group.orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    per_bin = per_bin.withColumns(
         {
-            "_cum": F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "_n": F.sum("_c").over(Window.partitionBy(*keys)),
+            "_before": F.coalesce(F.sum("_bc").over(prior), F.lit(0)),
+            "n": F.sum("_bc").over(group),
+            "lo": F.min("_blo").over(group),
+            "hi": F.max("_bhi").over(group),
         }
-    )
-    k1 = F.floor((F.col("_n") + 1) / 2)
-    k2 = F.floor(F.col("_n") / 2) + 1
+    ).withColumns({"_k1": F.floor((F.col("n") + 1) / 2), "_k2": F.floor(F.col("n") / 2) + 1})
+
+    def holds(k: str) -> Column:
+        return (F.col("_before") < F.col(k)) & (F.col(k) <= F.col("_before") + F.col("_bc"))
+
+    targets = per_bin.where(holds("_k1") | holds("_k2")).select(*keys, "_bin", "_before", "_k1", "_k2", "n", "lo", "hi")
+    ranked = _join_on(binned, targets, [*keys, "_bin"])
+    w = Window.partitionBy(*keys, "_bin").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = ranked.withColumn("_cum", F.col("_before") + F.sum("_c").over(w))
     start = F.col("_cum") - F.col("_c")
-    hit1 = (start < k1) & (k1 <= F.col("_cum"))
-    hit2 = (start < k2) & (k2 <= F.col("_cum"))
-    g = counts.groupBy(*keys).agg(
+    hit1 = (start < F.col("_k1")) & (F.col("_k1") <= F.col("_cum"))
+    hit2 = (start < F.col("_k2")) & (F.col("_k2") <= F.col("_cum"))
+    out = ranked.groupBy(*keys).agg(
         F.max(F.when(hit1, F.col(value))).alias("_v1"),
         F.max(F.when(hit2, F.col(value))).alias("_v2"),
-        F.max("_n").alias("n"),
-        F.min(value).alias("lo"),
-        F.max(value).alias("hi"),
+        F.max("n").alias("n"),
+        F.max("lo").alias("lo"),
+        F.max("hi").alias("hi"),
     )
-    return g.select(*keys, ((F.col("_v1") + F.col("_v2")) / 2).alias("median"), "n", "lo", "hi")
+    return out.select(*keys, ((F.col("_v1") + F.col("_v2")) / 2).alias("median"), "n", "lo", "hi")
 
 
 def dispersion(panel: DataFrame) -> DataFrame:

@@ -35,9 +35,9 @@ def _clean(spark: SparkSession, root: str, segments: str = "rules", keep=()) ->
     return cleaning.clean_report(_lines(spark, root), segments=segments, keep=keep)
 
 
-def _clean_shared(spark: SparkSession, root: str) -> DataFrame:
+def _clean_shared(spark: SparkSession, root: str, segments: str = "rules") -> DataFrame:
     # For metrics whose plan reads the cleaned rows more than once.
-    return materialize(_clean(spark, root), "clean_report")
+    return materialize(_clean(spark, root, segments), "clean_report")
 
 
 # ---------------------------------------------------------------- report steps
@@ -312,7 +312,7 @@ def growth_divergence_from_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dispersion_from_report(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.dispersion(_clean(spark, root))
+    return metrics.dispersion(_clean_shared(spark, root))
 
 
 def top_n_concentration_from_report(spark: SparkSession, root: str) -> DataFrame:
@@ -332,6 +332,6 @@ def weighted_vs_simple_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dispersion_backfill(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.dispersion(_clean(spark, root, "subtotals"))
+    return metrics.dispersion(_clean_shared(spark, root, "subtotals"))
 
 
