@@ -70,13 +70,32 @@ def index_csv_lines(tagged: DataFrame) -> DataFrame:
     )
     before = Window.partitionBy("report_file").orderBy("_split_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_split_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    files = splits.groupBy("report_file").agg(F.sum("_n").alias("_file_n"))
-    # One row per file: the global window only orders files, never lines.
-    prior_files = Window.orderBy("report_file").rowsBetween(Window.unboundedPreceding, -1)
-    files = files.withColumn("_file_offset", F.coalesce(F.sum("_file_n").over(prior_files), F.lit(0)))
+    files = file_offsets(splits.groupBy("report_file").agg(F.sum("_n").alias("_file_n")))
     offsets = splits.join(files.select("report_file", "_file_offset"), "report_file").select(
         "report_file", "_split_start", "_first_id", (F.col("_split_offset") + F.col("_file_offset")).alias("_offset")
     )
     j = tagged.join(offsets, ["report_file", "_split_start"], "inner")
     line_id = (F.col("_offset") + F.col("_scan_id") - F.col("_first_id")).cast("bigint")
     return j.withColumn("line_id", line_id).drop("_split_start", "_scan_id", "_first_id", "_offset")
+
+
+def file_offsets(files: DataFrame, ranges: int | None = None) -> DataFrame:
+    """Add ``_file_offset``: the total ``_file_n`` of all files named before each file.
+
+    A prefix sum in name order without one task over all files: files are
+    range-partitioned by name into ``ranges`` parts (default: the shuffle
+    partition count); each part sums its own files in order, and a table of
+    one row per part gives the lines of all earlier parts. Range boundaries
+    only decide which task does what, so the offsets are the same for any
+    boundaries.
+    """
+    n = ranges or int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parted = files.repartitionByRange(n, "report_file").withColumn("_range", F.spark_partition_id())
+    within = Window.partitionBy("_range").orderBy("report_file").rowsBetween(Window.unboundedPreceding, -1)
+    parted = parted.withColumn("_within", F.coalesce(F.sum("_file_n").over(within), F.lit(0)))
+    totals = parted.groupBy("_range").agg(F.sum("_file_n").alias("_range_n"))
+    # One row per range: this window orders ranges, never files or lines.
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.withColumn("_range_offset", F.coalesce(F.sum("_range_n").over(earlier), F.lit(0)))
+    out = parted.join(totals.select("_range", "_range_offset"), "_range")
+    return out.select(*files.columns, (F.col("_range_offset") + F.col("_within")).alias("_file_offset"))

@@ -89,3 +89,16 @@ def test_load_panel_export_quarantines_bad_rows(spark, scratch):
     bad = VersionedTable(spark, q).read()
     assert sorted(r["export_row"] for r in bad.collect()) == [2, 3, 4, 5, 6, 7, 9]
     assert bad.where(F.col("reason").isNull()).count() == 0
+
+
+def test_file_offsets_are_prefix_sums_in_name_order(spark):
+    from npaflow.sources.report import file_offsets
+
+    sizes = {f"f{(i * 37) % 101:03d}.csv": (i * 13) % 7 + 1 for i in range(60)}
+    files = spark.createDataFrame(list(sizes.items()), "report_file string, _file_n long")
+    got = {r.report_file: r._file_offset for r in file_offsets(files, ranges=5).collect()}
+    running, want = 0, {}
+    for name in sorted(sizes):
+        want[name] = running
+        running += sizes[name]
+    assert got == want
