@@ -407,7 +407,12 @@ def delta_stats(panel: DataFrame, tie_break: Sequence[str] = PANEL_TIE_BREAK) ->
 
     Columns: delta_count, mean_delta, variance_delta, sigma_sqrt, sigma_log10.
     """
-    m = _delta_moments(ratio_deltas(panel, tie_break))
+    return summarize_deltas(ratio_deltas(panel, tie_break))
+
+
+def summarize_deltas(deltas: DataFrame) -> DataFrame:
+    """``delta_stats`` from a table of ``ratio_deltas`` rows (one global aggregate)."""
+    m = _delta_moments(deltas)
     return m.select(
         "delta_count",
         rnd("mean_delta", 4).alias("mean_delta"),
@@ -425,7 +430,11 @@ def scored_deltas(
     The statistics are one scalar subquery: Spark computes them once and
     inlines the values, so no join is needed.
     """
-    deltas = ratio_deltas(panel, tie_break, extra)
+    return score_deltas(ratio_deltas(panel, tie_break, extra), sigma_mode)
+
+
+def score_deltas(deltas: DataFrame, sigma_mode: str = "sqrt") -> DataFrame:
+    """Add ``z`` to a table of ``ratio_deltas`` rows, against all of its deltas."""
     stats = _delta_moments(deltas).select(F.struct("mean_delta", "variance_delta").alias("s")).scalar()
     sd = sigma(stats.getField("variance_delta"), sigma_mode)
     return deltas.withColumn("z", (F.col("delta") - stats.getField("mean_delta")) / sd)
@@ -442,7 +451,12 @@ def zscore_anomalies(
     Columns: year, bank_type, banks, current_npa_ratio, anomalous_jump_basis_points,
     statistical_z_score.
     """
-    s = scored_deltas(panel, sigma_mode, tie_break)
+    return anomalies_from_deltas(ratio_deltas(panel, tie_break), threshold, sigma_mode)
+
+
+def anomalies_from_deltas(deltas: DataFrame, threshold: float = 1.96, sigma_mode: str = "sqrt") -> DataFrame:
+    """``zscore_anomalies`` from a table of ``ratio_deltas`` rows, such as a stored one."""
+    s = score_deltas(deltas, sigma_mode)
     return _anomaly_columns(s.where(rnd("z") >= threshold))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from npaflow.functions.rounding import round_half_away as rnd
 from npaflow.operators.cleaning import clean_report, latest_filings
-from npaflow.operators.metrics import delta_stats, zscore_anomalies
+from npaflow.operators.metrics import anomalies_from_deltas, ratio_deltas, summarize_deltas
 from npaflow.schema import CLEAN_COLUMNS, PANEL_SCHEMA, REPORT_SCHEMA
 from npaflow.sources.versioned import VersionedTable
 
@@ -197,19 +197,39 @@ def anomaly_rescore_stream(
 ) -> StreamingQuery:
     """Rescore all year-over-year jumps whenever panel rows arrive.
 
-    New rows change banks' deltas and the global mean and variance, so the
-    flag table (``<target>/flags``) is replaced after every batch. The panel
-    history (``<target>/history``) and the statistics behind the latest
-    flags (``<target>/stats``) are kept alongside.
+    New rows change the deltas of the banks they belong to and the global
+    mean and variance, so the flag table (``<target>/flags``) is replaced
+    after every batch. Work per batch stays small:
+
+    * the batch is appended to the panel history (``<target>/history``);
+    * deltas are recomputed only for the banks the batch touches, from their
+      whole history, and replace those banks' rows in the stored deltas
+      (``<target>/deltas``) by an anti-join on the touched banks;
+    * the statistics (``<target>/stats``) and flags come from the stored
+      deltas with one global aggregate and a scan, never a re-sort of history.
+
+    Re-running a batch after a failure recomputes the same banks from the same
+    committed history, so the stored deltas come out the same.
     """
     history = VersionedTable(spark, posixpath.join(target, "history"))
+    deltas = VersionedTable(spark, posixpath.join(target, "deltas"))
     flags = VersionedTable(spark, posixpath.join(target, "flags"))
     stats = VersionedTable(spark, posixpath.join(target, "stats"))
 
+    def by_bank(rows: DataFrame, touched: DataFrame, how: str) -> DataFrame:
+        # NULL names form one bank, as they do in the deltas.
+        return rows.join(touched, rows["banks"].eqNullSafe(touched["_touched"]), how)
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        history.write(batch, slot=_slot(batch_id))
-        panel = history.read()
-        stats.write(delta_stats(panel))
-        flags.write(zscore_anomalies(panel, threshold=threshold))
+        slot = _slot(batch_id)
+        history.write(batch, slot=slot)
+        touched = history.read([slot]).select(F.col("banks").alias("_touched")).distinct()
+        changed = ratio_deltas(by_bank(history.read(), touched, "left_semi"))
+        if deltas.exists():
+            changed = by_bank(deltas.read(), touched, "left_anti").unionByName(changed)
+        deltas.write(changed)
+        current = deltas.read()
+        stats.write(summarize_deltas(current))
+        flags.write(anomalies_from_deltas(current, threshold))
 
     return _start(panel_stream(spark, landing, max_files_per_trigger), process, checkpoint, available_now, interval, None)
