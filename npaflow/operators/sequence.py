@@ -20,6 +20,17 @@ the others take their own (the previous row of a copy is an identical copy).
 A row with more than ``chunk_rows`` copies is expanded in chunks spread over
 tasks by hash, so no task generates more than ``chunk_rows`` copies of it.
 Inputs whose rows are unique (ordered by a line id) skip the collapse.
+
+With ``split_groups=True`` a single (entity, period) holding very many
+distinct rows is spread over tasks too: the rows are range-partitioned on the
+full sort order, so every partition holds a contiguous, bounded slice of it,
+and the partition index becomes a third key (a bucket) in steps 1-3. The
+sliced rows are written once to the shared folder, since range bounds are
+sampled and must not differ between the branches that read them. The
+summary then has one row per (entity, period, bucket), and a slice of a hot
+group takes its previous row from the bucket before. This costs a sampling
+pass, one more shuffle and one write of the rows, so it is worth it only where one
+entity-period can outgrow a task.
 """
 
 from __future__ import annotations
@@ -29,11 +40,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from npaflow.session import materialize
+
 _NULL = "_period_is_null"
 _KEY = "_period_key"
 _COPIES = "_copies"
 _CHUNK = "_chunk"
 _COPY = "_copy"
+_BUCKET = "_slice"
 
 # Most copies of one row that a single task expands.
 DEFAULT_CHUNK_ROWS = 1 << 16
@@ -48,6 +62,7 @@ def previous_in_order(
     prefix: str = "previous_",
     unique_rows: bool = False,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    split_groups: bool = False,
 ) -> DataFrame:
     """Add ``prefix + v`` for every ``v`` in ``values``: the value on the previous
     row of the same entity, ordering by ``period`` then ``tie_break`` ascending
@@ -57,16 +72,17 @@ def previous_in_order(
     Rows that tie on ``period`` and ``tie_break`` are further ordered by their
     remaining columns. ``unique_rows=True`` declares that no two rows are equal
     (for example when ``tie_break`` holds a line id) and skips the collapse of
-    exact copies.
+    exact copies. ``split_groups=True`` also splits a single entity-period
+    over tasks (see the module notes).
     """
     if unique_rows:
-        return _previous_distinct(df, list(values), entity, period, list(tie_break), prefix)
+        return _previous_distinct(df, list(values), entity, period, list(tie_break), prefix, split_groups)
     if chunk_rows < 1:
         raise ValueError("chunk_rows must be positive")
     cols = df.columns
     order = list(tie_break) + [c for c in cols if c not in (entity, period, *tie_break)]
     distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES))
-    lagged = _previous_distinct(distinct, list(values), entity, period, order, prefix)
+    lagged = _previous_distinct(distinct, list(values), entity, period, order, prefix, split_groups)
     # Copies 1..min(n, chunk_rows) expand where their distinct row is; the
     # first one carries the previous distinct row's values.
     head = lagged.withColumn(_COPY, F.explode(F.sequence(F.lit(1), F.least(F.col(_COPIES), F.lit(chunk_rows)).cast("int"))))
@@ -88,13 +104,27 @@ def previous_in_order(
 
 
 def _previous_distinct(
-    df: DataFrame, values: list[str], entity: str, period: str, tie_break: list[str], prefix: str
+    df: DataFrame,
+    values: list[str],
+    entity: str,
+    period: str,
+    tie_break: list[str],
+    prefix: str,
+    split_groups: bool = False,
 ) -> DataFrame:
     d = df.withColumns(
         {_NULL: F.col(period).isNull(), _KEY: F.coalesce(F.col(period), F.lit(0).cast(df.schema[period].dataType))}
     )
     keys = [entity, _NULL, _KEY]
-    inner = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in tie_break] or [F.lit(0)])
+    within = [F.col(c).asc_nulls_first() for c in tie_break]
+    if split_groups:
+        # Contiguous slices of the full order; the partition index orders them.
+        # Range bounds come from a random sample, so the slices are written
+        # once and read back: every branch below must see the same slices.
+        order = [F.col(entity).asc_nulls_first(), F.col(_NULL).desc(), F.col(_KEY).asc(), *within]
+        d = materialize(d.repartitionByRange(*order).withColumn(_BUCKET, F.spark_partition_id()), "slices")
+        keys.append(_BUCKET)
+    inner = Window.partitionBy(*keys).orderBy(*within or [F.lit(0)])
     d = d.withColumn("_rn", F.row_number().over(inner))
     d = d.withColumns({f"_lag_{v}": F.lag(v).over(inner) for v in values})
     # The last row of each (entity, period) is an aggregate that Catalyst
@@ -105,7 +135,7 @@ def _previous_distinct(
     else:
         last_row = F.max(last_struct)
     groups = d.groupBy(*keys).agg(last_row.alias("_last"))
-    across = Window.partitionBy(entity).orderBy(F.col(_NULL).desc(), F.col(_KEY).asc())
+    across = Window.partitionBy(entity).orderBy(F.col(_NULL).desc(), F.col(_KEY).asc(), *[F.col(k) for k in keys[3:]])
     groups = groups.withColumn("_carry", F.lag("_last").over(across)).drop("_last")
     out = d.join(groups, keys, "left")
     out = out.withColumns(
@@ -114,4 +144,4 @@ def _previous_distinct(
             for v in values
         }
     )
-    return out.drop(_NULL, _KEY, "_rn", "_carry", *[f"_lag_{v}" for v in values])
+    return out.drop(_NULL, _KEY, _BUCKET, "_rn", "_carry", *[f"_lag_{v}" for v in values])

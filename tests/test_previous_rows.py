@@ -6,6 +6,8 @@ import math
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from npaflow.operators.sequence import previous_in_order
 
 SCHEMA = "banks string, year int, bank_type string, npa_ratio double"
@@ -42,11 +44,18 @@ def _norm(rows):
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(base=st.lists(ROWS, min_size=1, max_size=12), copies=st.lists(st.integers(1, 9), min_size=12, max_size=12), chunk=st.integers(1, 4))
-def test_matches_brute_force(spark, base, copies, chunk):
+@given(
+    base=st.lists(ROWS, min_size=1, max_size=12),
+    copies=st.lists(st.integers(1, 9), min_size=12, max_size=12),
+    chunk=st.integers(1, 4),
+    split=st.booleans(),
+)
+def test_matches_brute_force(spark, base, copies, chunk, split):
     rows = [r for r, k in zip(base, copies) for _ in range(k)]
     df = spark.createDataFrame(rows, SCHEMA)
-    got = previous_in_order(df, ["npa_ratio"], tie_break=["bank_type", "npa_ratio"], chunk_rows=chunk)
+    got = previous_in_order(
+        df, ["npa_ratio"], tie_break=["bank_type", "npa_ratio"], chunk_rows=chunk, split_groups=split
+    )
     assert got.columns == ["banks", "year", "bank_type", "npa_ratio", "previous_npa_ratio"]
     assert _norm([tuple(r) for r in got.collect()]) == _norm(_brute(rows))
 
@@ -67,3 +76,28 @@ def test_unique_rows_skip_collapse(spark):
     df = spark.createDataFrame(rows, SCHEMA + ", line_id int")
     got = previous_in_order(df, ["npa_ratio"], tie_break=["line_id"], unique_rows=True)
     assert sorted((r.line_id, r.previous_npa_ratio) for r in got.collect()) == [(1, None), (2, 1.0), (3, 1.0)]
+
+
+def test_one_large_bank_year_split_over_tasks(spark):
+    # One bank-year holds most rows, all distinct; sliced over partitions it
+    # must still chain each row to the one before it, across slice edges.
+    rows = [("a", 2019, "P", float(i)) for i in range(3)]
+    rows += [("a", 2020, "P", float(i)) for i in range(4000)]
+    rows += [("a", 2021, None, None), ("b", 2020, "Q", 2.0), (None, 2020, "Q", 5.0), (None, 2020, "Q", 6.0)]
+    df = spark.createDataFrame(rows, SCHEMA).repartition(8)
+    # Keep all range partitions, so the large bank-year really spans several.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        got = previous_in_order(df, ["npa_ratio"], tie_break=["bank_type", "npa_ratio"], split_groups=True)
+        assert _norm([tuple(r) for r in got.collect()]) == _norm(_brute(rows))
+        sliced = previous_in_order(
+            df, ["npa_ratio"], tie_break=["bank_type", "npa_ratio"], unique_rows=True, split_groups=True
+        )
+        assert _norm([tuple(r) for r in sliced.collect()]) == _norm(_brute(rows))
+        ranged = df.repartitionByRange("banks", "year", "bank_type", "npa_ratio")
+        spans = ranged.where("banks = 'a' and year = 2020").select(F.spark_partition_id()).distinct().count()
+        assert spans > 1
+    finally:
+        spark.conf.set(key, before)
