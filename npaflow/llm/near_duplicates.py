@@ -20,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from npaflow.llm.components import connected_components
 from npaflow.llm.text import mix64, read_table, text_blocks, utf8, without_ids, word_hashes
@@ -31,9 +30,12 @@ SIMILARITY_PERCENT = 75
 # 40 bands of 5 values find a pair of similarity 0.75 with probability 0.99998.
 BANDS, BAND_VALUES = 40, 5
 FUNCTIONS = BANDS * BAND_VALUES // 2
-# Pairs whose signatures agree in fewer places than this are not compared in
-# full; 0.75 similar texts lie at least five standard deviations above it.
-LEAST_AGREEMENT = 0.58
+# A sketch splits the hash range into this many bins, and keeps for each whether
+# it holds a shingle, and one bit of its smallest. Texts whose sketches
+# suggest less than this similarity are not compared in full; the estimate of
+# a similarity of 0.75 lies at least four standard deviations above.
+BINS, LEAST_ESTIMATE = 1024, 0.665
+WORDS = BINS // 64
 
 _SEEDS = mix64(np.arange(1, 2 * FUNCTIONS + 1, dtype=np.uint64)).astype(np.uint32)
 _FACTORS, _SHIFTS = _SEEDS[:FUNCTIONS, None] | np.uint32(1), _SEEDS[FUNCTIONS:, None]
@@ -62,17 +64,47 @@ def shingle_hashes(words: np.ndarray) -> np.ndarray:
     return np.unique(total)
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """Bits of sorted shingle hashes: the filled bins, those whose smallest hash is odd, and those where it is even."""
+    bins = (shingles >> np.uint64(64 - BINS.bit_length() + 1)).astype(np.int64)
+    first = np.flatnonzero(np.diff(bins, prepend=-1))
+    bits = np.zeros((3, BINS), np.uint8)
+    bits[0, bins[first]] = 1
+    bits[1, bins[first]] = (shingles[first] & np.uint64(1)).astype(np.uint8)
+    bits[2] = bits[0] - bits[1]
+    return np.packbits(bits).view(np.int64)
+
+
+def _maybe_similar(a: str, b: str) -> str:
+    """SQL condition that two rows' sizes and sketches allow for similar texts."""
+
+    def common(first: int, n: int) -> str:
+        parts = ", ".join(f"slice({x}.sketch, {first}, {n})" for x in (a, b))
+        return f"aggregate(zip_with({parts}, (p, q) -> bit_count(p & q)), 0, (total, n) -> total + n)"
+
+    # In a bin filled on both sides, different shingles have the same bit half of
+    # the time; ``filled`` bins on either side are those of both less the common ones.
+    both, alike = common(1, WORDS), common(WORDS + 1, 2 * WORDS)
+    return (
+        f"100 * least({a}.size, {b}.size) >= {SIMILARITY_PERCENT} * greatest({a}.size, {b}.size) "
+        f"AND 2 * {alike} - {both} >= {LEAST_ESTIMATE} * ({a}.filled + {b}.filled - {both})"
+    )
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, 1):
         texts = utf8(block.column(1))
         hashes, counts = word_hashes(texts, lower=True)
         ends = np.cumsum(counts)
         sizes, digests, signatures = [], [], np.zeros((len(texts), 2 * FUNCTIONS), np.uint32)
+        sketches = np.zeros((len(texts), 3 * WORDS), np.int64)
         for i, text in enumerate(texts):
             shingles = shingle_hashes(hashes[ends[i] - counts[i] : ends[i]])
             sizes.append(len(shingles))
             digests.append(blake2b(b" ".join(text.lower().split()), digest_size=16).digest() if len(shingles) else None)
             signatures[i] = min_max_signature(shingles)
+            sketches[i] = sketch(shingles)
+        filled = np.bitwise_count(sketches[:, :WORDS].view(np.uint64)).sum(axis=1, dtype=np.int64)
         bands = np.repeat(np.arange(1, BANDS + 1, dtype=np.uint64)[None], len(texts), axis=0)
         for k in range(BAND_VALUES):
             bands = mix64(bands + signatures[:, k::BAND_VALUES])
@@ -81,20 +113,13 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 block.column(0),
                 pa.array(sizes, pa.int64()),
                 pa.array(digests, pa.binary()),
-                pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * BANDS, pa.array(bands.reshape(-1).view(np.int64))),
-                pa.array([x.tobytes() for x in signatures.astype(np.uint8)], pa.binary()),
+                *(pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1], x.reshape(-1)) for x in (bands.view(np.int64), sketches)),
+                pa.array(filled),
             ],
-            names=["id", "size", "digest", "bands", "signature"],
+            names=["id", "size", "digest", "bands", "sketch", "filled"],
         )
 
 
-@F.arrow_udf(DoubleType())
-def _agreement(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Share of equal bytes of two signatures."""
-    left, right = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(len(x), -1) for x in (a, b))
-    return pa.array((left == right).mean(axis=1))
-
-
 def _shingle_set(text: bytes) -> set[tuple[bytes, ...]]:
     words = text.lower().split()
     return set(zip(*(words[k:] for k in range(SHINGLE_WORDS)))) if len(words) >= SHINGLE_WORDS else {tuple(words)}
@@ -113,32 +138,38 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([block.column(0), block.column(1)], names=["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
 
-def _links(pairs: DataFrame, marks: DataFrame, texts: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) that are similar on their full texts."""
-    kind = marks.schema["id"].dataType.simpleString()
-    of_a, of_b = (marks.select(F.col("id").alias(x), F.col("size").alias(f"size_{x}"), F.col("signature").alias(f"signature_{x}")) for x in "ab")
-    hopeful = pairs.join(of_a, "a").join(of_b, "b").where(
-        f"100 * least(size_a, size_b) >= {SIMILARITY_PERCENT} * greatest(size_a, size_b)"
-    )
-    hopeful = hopeful.where(_agreement("signature_a", "signature_b") >= LEAST_AGREEMENT).select("a", "b")
-    hopeful = materialize(hopeful, "pairs")
-    both = hopeful.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    kind = pairs.schema["a"].dataType.simpleString()
+    pairs = materialize(pairs, "pairs")
+    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return materialize(both.select("a", "b", "text_a", "text_b").mapInArrow(_confirm, f"a {kind}, b {kind}"), "confirmed")
 
 
-def _open_pairs(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+def _first_pairs(buckets: DataFrame, marks: DataFrame) -> DataFrame:
+    """Each bucket's documents, paired with its smallest one."""
+    pairs = buckets.where("id != b").select(F.col("id").alias("a"), "b").distinct()
+    hopeful = pairs.join(marks.alias("x"), F.col("a") == F.col("x.id")).join(marks.alias("y"), F.col("b") == F.col("y.id"))
+    return hopeful.where(_maybe_similar("x", "y")).select("a", "b")
+
+
+def _open_pairs(buckets: DataFrame, marks: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs that share a bucket of three or more but belong to different groups.
 
-    Each such bucket pairs the documents outside its largest group with all others.
+    Each such bucket compares the documents outside its largest group with all
+    others, by their sketches. A pair counts only in the first bucket that it shares.
     """
     member = buckets.join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("grp"))
     share = member.groupBy("band", "grp").agg(F.count("*").alias("n"))
     mixed = share.groupBy("band").agg(F.max_by("grp", F.struct("n", "grp")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("k"))
     mixed = mixed.where("k > 1 AND n > 2").select("band", "main")
-    member = materialize(member.join(mixed, "band"), "open-buckets")
-    few = member.where("grp != main").select("band", F.col("id").alias("x"), F.col("grp").alias("x_grp"))
-    pairs = few.join(member, "band").where("x_grp != grp AND (grp = main OR x > id)")
-    return pairs.select(F.greatest("x", "id").alias("a"), F.least("x", "id").alias("b")).distinct()
+    member = member.join(mixed, "band").join(marks.select("id", "size", "sketch", "filled", "bands"), "id")
+    member = member.withColumn("earlier", F.expr("slice(bands, 1, array_position(bands, band) - 1)")).drop("bands")
+    member = materialize(member, "open-buckets")
+    few, every = member.where("grp != main").alias("x"), member.alias("y")
+    new = "x.grp != y.grp AND (y.grp = y.main OR x.id > y.id)"
+    pairs = few.join(every, F.expr(f"x.band = y.band AND {new} AND NOT arrays_overlap(x.earlier, y.earlier) AND {_maybe_similar('x', 'y')}"))
+    return pairs.select(F.expr("greatest(x.id, y.id)").alias("a"), F.expr("least(x.id, y.id)").alias("b"))
 
 
 def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -153,22 +184,22 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    marks = texts.mapInArrow(_signatures, f"id {kind}, size long, digest binary, bands array<long>, signature binary")
+    marks = texts.mapInArrow(_signatures, f"id {kind}, size long, digest binary, bands array<long>, sketch array<long>, filled long")
     marks = materialize(marks, "signatures")
     # Copies of the same words are represented by their smallest id.
     copies = materialize(marks.where("digest IS NOT NULL").groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("n")), "copies")
     first = materialize(
-        marks.select("digest", "id", "size", "bands", "signature").join(copies.where("id IS NOT NULL").select("digest", "id"), ["digest", "id"]).drop("digest").dropDuplicates(["id"]),
+        marks.select("digest", "id", "size", "bands", "sketch", "filled").join(copies.where("id IS NOT NULL").select("digest", "id"), ["digest", "id"]).drop("digest").dropDuplicates(["id"]),
         "first-copies",
     )
     members = first.select("id", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
     buckets = materialize(members.join(shared.select("band", "b"), "band"), "buckets")
-    tried = materialize(buckets.where("id != b").select(F.col("id").alias("a"), "b").distinct(), "tried")
-    links = _links(tried, first, texts)
+    tried = materialize(_first_pairs(buckets, first.select("id", "size", "sketch", "filled")), "tried")
+    links = _links(tried, texts)
     groups = materialize(connected_components(links), "groups")
-    still_open = _open_pairs(buckets.select("band", "id"), groups).join(tried, ["a", "b"], "left_anti")
-    more = _links(still_open, first, texts)
+    still_open = _open_pairs(buckets.select("band", "id"), first, groups).join(tried, ["a", "b"], "left_anti")
+    more = _links(still_open, texts)
     groups = connected_components(links.union(more))
     named = copies.join(groups, "id", "left").where("n > 1 OR component < id")
     named = materialize(named.select("digest", F.coalesce("component", "id").alias("component")), "components")
