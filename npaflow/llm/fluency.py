@@ -1,8 +1,9 @@
 """Language-model scores of documents by stupid backoff over the corpus's own word pairs.
 
-A word costs ``log(count(previous, word) / count(previous))``. A pair that occurs
-in no other place than the document itself backs off to the word's own frequency
-at a discount. All counts cover all documents.
+A word scores ``log(count(previous, word) / count(previous))``, where the pairs of
+the document itself do not count. A pair that no other document has backs off to
+the word's own frequency at a discount. A document's first word is paired with
+the start, which every document has once. All counts cover all documents.
 
 The scores are a join of every document's word pairs with a table of pair counts.
 Pairs are sent to partitions by hash, many documents' pairs packed into one row.
@@ -35,7 +36,10 @@ WORDS_PER_PART = 4_000_000
 
 @dataclass(frozen=True)
 class Words:
-    """The most frequent words by hash, with counts; number 0 is the class of all others."""
+    """The most frequent words by hash, with counts.
+
+    Number 0 is the class of all others, the last number the start of a document.
+    """
 
     hashes: np.ndarray
     counts: np.ndarray
@@ -44,7 +48,7 @@ class Words:
 
     @property
     def total(self) -> int:
-        return int(self.counts.sum())
+        return int(self.counts[:-1].sum())
 
     def number(self, hashes: np.ndarray) -> np.ndarray:
         at = np.searchsorted(self.hashes, hashes)
@@ -60,12 +64,12 @@ class Words:
 def _pair_up(block: pa.RecordBatch, column: int, words: Words) -> tuple[np.ndarray, ...]:
     """Number of every word, of the word before it, of its document, and the documents' sizes.
 
-    The first word of a document follows a rare word.
+    The first word of a document follows its start.
     """
     hashes, sizes = word_hashes(utf8(block.column(column)), lower=True)
     word = words.number(hashes)
     before = np.concatenate([[0], word[:-1]]) if len(word) else word
-    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = 0
+    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = len(words.counts) - 1
     return word, before, np.repeat(np.arange(len(sizes)), sizes), sizes
 
 
@@ -105,7 +109,7 @@ def count_words(texts: DataFrame) -> Words:
     rare = found.where(F.col("n") < least).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     hashes, counts = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
     order = np.argsort(hashes)
-    counts = np.concatenate([[rare[0]], counts[order]]).astype(np.int64)
+    counts = np.concatenate([[rare[0]], counts[order], [texts.count()]]).astype(np.int64)
     head = np.full(len(counts), -1, np.int32)
     first = np.argsort(-counts, kind="stable")[:HEAD]
     head[first] = np.arange(len(first))
