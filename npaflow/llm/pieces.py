@@ -87,7 +87,7 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _extend(keys: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    keys = (keys ^ codes) * _STEP
+    keys = (keys ^ (codes + np.uint64(1))) * _STEP  # so that character 0 changes the key too
     return keys ^ (keys >> np.uint64(29))
 
 
