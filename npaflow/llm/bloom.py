@@ -13,11 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from npaflow.llm.text import mix64
+
 LANES = 8  # 32-bit lanes of a block; a key sets one bit in each
 BITS_PER_ENTRY = 16
 MOST_BLOCKS = 1 << 22  # 128 MB; a longer list only lets more false hits through
 
-_LANE_FACTORS = np.arange(1, 2 * LANES, 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1)
+_LANE_FACTORS = mix64(np.arange(1, LANES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def _places(keys: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:

@@ -26,7 +26,6 @@ RULES = (
 )
 
 
-
 def _key(host: F.Column, path: F.Column) -> F.Column:
     return F.xxhash64(host, path)
 
