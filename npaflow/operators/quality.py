@@ -56,7 +56,8 @@ def duplicate_bank_years(panel: DataFrame) -> DataFrame:
 
 def ratio_consistency(panel: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Rows whose reported ratio differs from NPAs / advances x 100 by more than
-    ``tolerance`` after the recomputed ratio is rounded to 2 places.
+    ``tolerance`` after the recomputed ratio is rounded to 2 places. A difference
+    of exactly ``tolerance`` is not flagged.
 
     Columns: year, bank_type, banks, npa_ratio, recomputed_npa_ratio, difference.
     """
@@ -65,7 +66,7 @@ def ratio_consistency(panel: DataFrame, tolerance: float = 0.01) -> DataFrame:
     )
     rec = F.col("gross_npas") / F.col("gross_advances") * 100
     r = rows.withColumn("_rec", rec)
-    flagged = r.where(F.abs(F.col("npa_ratio") - rnd("_rec")) > tolerance)
+    flagged = r.where(rnd(F.abs(F.col("npa_ratio") - rnd("_rec")), 9) > tolerance)
     return flagged.select(
         "year",
         "bank_type",

@@ -7,4 +7,4 @@ SELECT year, bank_type, banks, npa_ratio,
        round(rec::DECIMAL(38,9), 2)::DOUBLE AS recomputed_npa_ratio,
        round((npa_ratio - rec)::DECIMAL(38,9), 2)::DOUBLE AS difference
 FROM r
-WHERE abs(npa_ratio - round(rec::DECIMAL(38,9), 2)::DOUBLE) > 0.01
+WHERE round(abs(npa_ratio - round(rec::DECIMAL(38,9), 2)::DOUBLE), 9) > 0.01
