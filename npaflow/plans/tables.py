@@ -14,6 +14,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from npaflow.schema import EXPORT_CELLS_SCHEMA
 from npaflow.session import shared_path
 from npaflow.sources.report import read_report
 
@@ -31,7 +32,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from the data folder ``root``."""
     if name == REPORT_LINES:
         return read_report(spark, table_path(root, name))
-    return spark.read.parquet(table_path(root, name))
+    reader = spark.read.schema(EXPORT_CELLS_SCHEMA) if name == EXPORT_CELLS else spark.read
+    return reader.parquet(table_path(root, name))
 
 
 def dataset_tag(root: str) -> str:

@@ -17,19 +17,25 @@ from npaflow.schema import CLEAN_COLUMNS, PANEL_COLUMNS, PANEL_SCHEMA
 from npaflow.sources.versioned import VersionedTable
 
 # CSV options for panel exports: header line, NULL as an empty cell, RFC 4180
-# quoting (quotes doubled), and cells kept exactly (no trimming of spaces).
+# quoting (quotes doubled), and cells kept exactly (no trimming of spaces, line
+# breaks inside quotes).
 EXPORT_CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
+    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 # A plain decimal number: optional sign, digits with optional fraction or a
-# bare fraction, optional exponent. No separators, percent signs or words.
-PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# bare fraction, optional exponent, and nothing after it, not even a line break. No separators, percent signs or words.
+PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+# A file whose cells may hold line breaks is read by one task, so files stay small.
+ROWS_PER_FILE = 1_000_000
 
 
 def read_panel(spark: SparkSession, path: str) -> DataFrame:
@@ -66,7 +72,7 @@ def export_panel_csv(panel: DataFrame, folder: str) -> DataFrame:
     """
     spark = panel.sparkSession
     table = VersionedTable(spark, folder, fmt="csv", read_options=EXPORT_CSV_OPTIONS, schema=PANEL_SCHEMA)
-    table.write(panel.select(*PANEL_COLUMNS), configure=lambda w: w.options(**EXPORT_CSV_OPTIONS))
+    table.write(panel.select(*PANEL_COLUMNS), configure=lambda w: w.options(**EXPORT_CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE))
     return table.read()
 
 
@@ -92,7 +98,7 @@ def validate_panel_export(cells: DataFrame) -> DataFrame:
         return F.when(t[c].isNull() | (t[c] == ""), F.lit(None).cast("double")).otherwise(t[c].try_cast("double"))
 
     reason = (
-        F.when(t["year"].isNull() | ~t["year"].rlike(r"^[0-9]{4}$"), F.lit("year is not four digits"))
+        F.when(t["year"].isNull() | ~t["year"].rlike(r"^[0-9]{4}\z"), F.lit("year is not four digits"))
         .when(t["bank_type"].isNull() | ~t["bank_type"].isin(*SEGMENT_LABELS), F.lit("unknown bank_type"))
         .when(t["banks"].isNull() | (t["banks"] == ""), F.lit("empty banks"))
         .when(~number_ok("gross_npas"), F.lit("gross_npas is not a number"))
