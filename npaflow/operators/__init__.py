@@ -8,6 +8,7 @@ from npaflow.operators.cleaning import (
     drop_summary_rows,
     keep_first_filing,
     latest_filings,
+    merge_filings,
     normalize_names,
     parse_numbers,
 )
@@ -53,7 +54,7 @@ __all__ = [
     "block_ids", "classify_by_rules", "clean_report", "concentration_trend", "deduplicate_panel",
     "delta_stats", "dispersion", "dispersion_approx", "document_structure", "drop_summary_rows",
     "duplicate_bank_years", "exact_median", "explain_anomalies", "fill_year", "growth_divergence",
-    "index_rows", "keep_first_filing", "latest_filings", "name_variants", "normalize_names",
+    "index_rows", "keep_first_filing", "latest_filings", "merge_filings", "name_variants", "normalize_names",
     "panel_year_gaps", "parse_numbers", "previous_in_order", "ratio_consistency", "ratio_deltas",
     "report_quality_summary", "revised_bank_years", "segment_disagreement", "segment_weighted_ratio",
     "segment_yoy", "share_vs_exposure", "skew_summary", "spike_explanations", "spread_trend",

@@ -162,17 +162,28 @@ def keep_first_filing(clean: DataFrame) -> DataFrame:
     return kept.select(*[F.col(c) if c in ("banks", "year") else F.col(f"_row.{c}").alias(c) for c in clean.columns])
 
 
-def latest_filings(clean: DataFrame) -> DataFrame:
-    """One row per (banks, year): latest ``loaded_at``, then greatest ``line_id``.
+def latest_filings(clean: DataFrame, then_by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (banks, year): latest ``loaded_at``, then greatest ``line_id``, then ``then_by``.
 
     The rule is a maximum, so merging batches in any order, or one at a time,
     gives the same panel.
     """
-    rest = [c for c in clean.columns if c not in ("banks", "year", "loaded_at", "line_id")]
-    kept = clean.groupBy("banks", "year").agg(F.max(F.struct("loaded_at", "line_id", *rest)).alias("_row"))
+    order = ("loaded_at", "line_id", *then_by)
+    rest = [c for c in clean.columns if c not in ("banks", "year", *order)]
+    kept = clean.groupBy("banks", "year").agg(F.max(F.struct(*order, *rest)).alias("_row"))
     return kept.select(*[F.col(c) if c in ("banks", "year") else F.col(f"_row.{c}").alias(c) for c in clean.columns])
 
 
+def merge_filings(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Latest filings of a stored panel and its updates.
+
+    Where both hold the same line, the update wins: it was cleaned later, maybe by
+    changed rules.
+    """
+    both = stored.withColumn("_new", F.lit(False)).unionByName(updates.withColumn("_new", F.lit(True)))
+    return latest_filings(both, then_by=("_new",)).drop("_new")
+
+
 def clean_columns() -> list[str]:
     """Column order of a cleaned panel with lineage."""
     return list(CLEAN_COLUMNS)

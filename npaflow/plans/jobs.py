@@ -141,7 +141,7 @@ def latest_bank_years(spark: SparkSession, root: str) -> DataFrame:
     table = VersionedTable(spark, output_path(spark, root, "latest_bank_years"))
     merged = updates
     if table.exists():
-        merged = cleaning.latest_filings(table.read().select(*updates.columns).unionByName(updates))
+        merged = cleaning.merge_filings(table.read().select(*updates.columns), updates)
     table.write(merged)
     return table.read().select(*updates.columns)
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from npaflow.functions.rounding import round_half_away as rnd
-from npaflow.operators.cleaning import clean_report, latest_filings
+from npaflow.operators.cleaning import clean_report, latest_filings, merge_filings
 from npaflow.operators.metrics import anomalies_from_deltas, ratio_deltas, summarize_deltas
 from npaflow.schema import CLEAN_COLUMNS, PANEL_SCHEMA, REPORT_SCHEMA
 from npaflow.sources.versioned import VersionedTable
@@ -146,7 +146,7 @@ def latest_bank_years_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         updates = latest_filings(clean_report(batch, keep=("loaded_at",)).select(*columns))
         if table.exists():
-            updates = latest_filings(table.read().select(*columns).unionByName(updates))
+            updates = merge_filings(table.read().select(*columns), updates)
         table.write(updates)
 
     return _start(report_stream(spark, landing, max_files_per_trigger), process, checkpoint, available_now, interval, None)
