@@ -30,6 +30,7 @@ from npaflow.functions.rounding import round_half_away as rnd
 from npaflow.functions.stats import sigma
 from npaflow.operators.sequence import previous_in_order
 from npaflow.schema import PANEL_TIE_BREAK, REPORT_TIE_BREAK
+from npaflow.session import materialize
 
 YEAR, SEG, BANK, NPA, ADV, RATIO = "year", "bank_type", "banks", "gross_npas", "gross_advances", "npa_ratio"
 
@@ -96,12 +97,13 @@ def yoy_change(panel: DataFrame, tie_break: Sequence[str] = PANEL_TIE_BREAK) ->
     Columns: year, bank_type, banks, bank_npa_ratio, bank_yoy_basis_point_change,
     segment_weighted_npa_ratio, segment_yoy_basis_point_change.
     """
-    seg = _segment_changes(panel).withColumnsRenamed({YEAR: "_y", SEG: "_t"})
+    # Stored first, the series has a known size: Spark broadcasts it if it is small.
+    seg = materialize(_segment_changes(panel).withColumnsRenamed({YEAR: "_y", SEG: "_t"}), "segment-series")
     # A NULL segment (possible when segments come from subtotal lines) is a group too.
-    cond = (panel[YEAR] == seg["_y"]) & panel[SEG].eqNullSafe(seg["_t"])
-    kept = panel.join(seg, cond, "inner").drop("_y", "_t")
-    lagged = previous_in_order(kept, [RATIO], tie_break=tie_break, unique_rows=_unique_by(tie_break))
-    return lagged.select(
+    same = (F.col(YEAR) == F.col("_y")) & F.col(SEG).eqNullSafe(F.col("_t"))
+    kept = panel.join(seg, same, "left_semi")
+    lagged = previous_in_order(kept, [RATIO], tie_break=tie_break, unique_rows=_unique_by(tie_break), split_groups=True)
+    return lagged.join(seg, same).select(
         YEAR,
         SEG,
         BANK,
@@ -392,7 +394,7 @@ def ratio_deltas(panel: DataFrame, tie_break: Sequence[str] = PANEL_TIE_BREAK, e
     Columns: year, bank_type, banks, npa_ratio, previous_npa_ratio, delta, plus
     the input's other columns and ``previous_<extra>``.
     """
-    lagged = previous_in_order(panel, [RATIO, *extra], tie_break=tie_break, unique_rows=_unique_by(tie_break))
+    lagged = previous_in_order(panel, [RATIO, *extra], tie_break=tie_break, unique_rows=_unique_by(tie_break), split_groups=True)
     return lagged.withColumn("delta", F.col(RATIO) - F.col("previous_npa_ratio"))
 
 
@@ -528,7 +530,7 @@ def share_vs_exposure(panel: DataFrame) -> DataFrame:
 
     Columns: year, bank_type, banks, npa_share_pct, advances_share_pct.
     """
-    totals = system_totals(panel).select(YEAR, "system_gross_npas", "system_gross_advances")
+    totals = materialize(system_totals(panel).select(YEAR, "system_gross_npas", "system_gross_advances"), "system-totals")
     j = panel.where(F.col(YEAR).isNotNull()).join(totals, YEAR, "inner")
     return j.select(
         YEAR,
