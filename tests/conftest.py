@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from npaflow.session import build_session
+from npaflow.session import build_session, shared_root
 
 
 def data_root() -> str:
@@ -20,7 +20,7 @@ def spark():
     }
     session = build_session("local[8]", app_name="npaflow-tests", conf=conf)
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
@@ -28,6 +28,6 @@ def spark():
 @pytest.fixture()
 def scratch(spark):
     """A fresh folder under the shared folder for one test."""
-    root = spark.conf.get("spark.checkpoint.dir")
-    path = tempfile.mkdtemp(prefix="test-", dir=root if os.path.isdir(root) else None)
-    return path
+    root = shared_root(spark).removeprefix("file:")
+    os.makedirs(root, exist_ok=True)
+    return tempfile.mkdtemp(prefix="test-", dir=root)
