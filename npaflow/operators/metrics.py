@@ -600,3 +600,59 @@ def bank_counts_approx(panel: DataFrame, rsd: float = 0.01) -> DataFrame:
         .groupBy(YEAR, SEG)
         .agg(F.approx_count_distinct(BANK, rsd).cast("double").alias("estimated_banks"), F.count(F.lit(1)).alias("rows"))
     )
+
+
+def segment_drivers(panel: DataFrame) -> DataFrame:
+    """How far each bank alone moves its segment's weighted NPA ratio in a year.
+
+    ``bank_effect`` is the segment's ratio less the ratio of its other banks, in
+    percentage points; above 0, the bank raises it. It is NULL where the other
+    banks have no rows or no advances. All of a bank's complete rows count.
+
+    Columns: year, bank_type, banks, segment_npa_ratio, ratio_without_bank,
+    bank_effect (4 places).
+    """
+    complete = panel.where(F.col(YEAR).isNotNull() & F.col(NPA).isNotNull() & F.col(ADV).isNotNull())
+    lends = F.sum((F.col(ADV) != 0).cast("long"))
+    banks = complete.groupBy(YEAR, SEG, BANK).agg(F.sum(NPA).alias("n"), F.sum(ADV).alias("a"), lends.alias("k"))
+    banks = materialize(banks, "bank-sums")
+    # A segment's sums are few; stored, they are broadcast if they are small.
+    sums = banks.groupBy(F.col(YEAR).alias("_y"), F.col(SEG).alias("_t"))
+    segments = materialize(sums.agg(F.sum("n").alias("all_n"), F.sum("a").alias("all_a"), F.sum("k").alias("all_k")), "segment-sums")
+    ratio = F.try_divide("all_n", "all_a") * 100
+    # Counting rows with advances tells "none left" from what floating point leaves over.
+    others = F.when(F.col("all_k") > F.col("k"), F.try_divide(F.col("all_n") - F.col("n"), F.col("all_a") - F.col("a")) * 100)
+    return banks.join(segments, (F.col(YEAR) == F.col("_y")) & F.col(SEG).eqNullSafe(F.col("_t"))).select(
+        YEAR,
+        SEG,
+        BANK,
+        rnd(ratio, 4).alias("segment_npa_ratio"),
+        rnd(others, 4).alias("ratio_without_bank"),
+        rnd(ratio - others, 4).alias("bank_effect"),
+    )
+
+
+def bank_watchlist(panel: DataFrame, tie_break: Sequence[str] = PANEL_TIE_BREAK) -> DataFrame:
+    """Banks with an anomalous jump, a place among a year's five largest holders of
+    bad loans, or bad loans that outgrew their lending, and all these findings.
+
+    Columns: banks, bank_type, anomaly_count, latest_anomaly_year, top_five_years,
+    credit_risk_divergence_vector, coefficient_of_variation.
+    """
+    jumps = zscore_anomalies(panel, tie_break=tie_break).groupBy(BANK)
+    jumps = jumps.agg(F.count(F.lit(1)).alias("anomaly_count"), F.max(YEAR).alias("latest_anomaly_year"))
+    top = top_n_concentration(panel, tie_break=tie_break).groupBy(BANK).agg(F.count_distinct(YEAR).alias("top_five_years"))
+    growth = growth_divergence(panel).select(BANK, "credit_risk_divergence_vector")
+    findings = jumps.join(top, BANK, "full").join(growth, BANK, "full")
+    listed = findings.where("anomaly_count > 0 OR top_five_years > 0 OR credit_risk_divergence_vector > 0")
+    segments = panel.groupBy(BANK).agg(F.max(SEG).alias(SEG))
+    spread = volatility(panel).select(BANK, "coefficient_of_variation")
+    return listed.join(segments, BANK).join(spread, BANK, "left").select(
+        BANK,
+        SEG,
+        F.coalesce("anomaly_count", F.lit(0)).cast("bigint").alias("anomaly_count"),
+        "latest_anomaly_year",
+        F.coalesce("top_five_years", F.lit(0)).cast("bigint").alias("top_five_years"),
+        "credit_risk_divergence_vector",
+        "coefficient_of_variation",
+    )

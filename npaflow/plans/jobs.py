@@ -335,3 +335,17 @@ def dispersion_backfill(spark: SparkSession, root: str) -> DataFrame:
     return metrics.dispersion(_clean_shared(spark, root, "subtotals"))
 
 
+
+
+def segment_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """How far each bank alone moves its segment's weighted NPA ratio."""
+    return metrics.segment_drivers(_panel(spark, root))
+
+
+def bank_watchlist(spark: SparkSession, root: str) -> DataFrame:
+    """Banks of the report that deserve a closer look, with the findings against them.
+
+    A bank is listed for an anomalous jump, a place among a year's five largest
+    holders of bad loans, or bad loans that outgrew its lending.
+    """
+    return metrics.bank_watchlist(_clean_shared(spark, root), tie_break=REPORT_TIE_BREAK)

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from npaflow.functions import round_half_away
 from npaflow.operators import merge_filings, ratio_consistency, yoy_change
+from npaflow.operators.metrics import segment_drivers
+from npaflow.plans import jobs
 from npaflow.schema import PANEL_SCHEMA
 from npaflow.sources import export_panel_csv, load_panel_export
+from tests.conftest import data_root
 
 
 @pytest.mark.parametrize(("value", "expected"), [(1.005, 1.01), (-1.005, -1.01), (2.675, 2.68), (1e30, 1e30), (-3e300, -3e300), (None, None)])
@@ -57,3 +60,37 @@ def test_a_line_cleaned_again_replaces_its_earlier_result(spark):
     updates = spark.createDataFrame([(1, 2020, "FOREIGN", "a", early), (2, 2021, "FOREIGN", "a", early)], schema)
     found = merge_filings(stored, updates).select("year", "bank_type", "line_id").collect()
     assert sorted(map(tuple, found)) == [(2020, "FOREIGN", 1), (2021, "PUBLIC", 9)]
+
+
+def test_effect_of_each_bank_on_its_segment(spark):
+    rows = [
+        (2020, "P", "a", 10.0, 100.0, None),
+        (2020, "P", "a", 10.0, 100.0, None),
+        (2020, "P", "b", 4.0, 200.0, None),
+        (2020, "P", "c", None, 200.0, None),
+        (2020, "Q", "alone", 1.0, 10.0, None),
+        (2021, "Q", "d", 1.0, 10.0, None),
+        (2021, "Q", "e", 1.0, 0.0, None),
+    ]
+    found = {(r[0], r[2]): tuple(r[3:]) for r in segment_drivers(spark.createDataFrame(rows, PANEL_SCHEMA)).collect()}
+    assert found == {
+        (2020, "a"): (6.0, 2.0, 4.0),
+        (2020, "b"): (6.0, 10.0, -4.0),
+        (2020, "alone"): (10.0, None, None),
+        (2021, "d"): (20.0, None, None),
+        (2021, "e"): (20.0, 10.0, 10.0),
+    }
+
+
+def test_watchlist_gathers_the_findings_of_the_metric_jobs(spark):
+    root = f"{data_root()}/sf0.001"
+    found = {r.banks: r for r in jobs.bank_watchlist(spark, root).collect()}
+    jumps = jobs.zscore_anomalies_from_report(spark, root).collect()
+    top = jobs.top_n_concentration_from_report(spark, root).collect()
+    growth = {r.banks: r.credit_risk_divergence_vector for r in jobs.growth_divergence_from_report(spark, root).collect()}
+    spread = {r.banks: r.coefficient_of_variation for r in jobs.volatility_from_report(spark, root).collect()}
+    assert set(found) == {r.banks for r in jumps + top} | {b for b, v in growth.items() if (v or 0) > 0}
+    for bank, r in found.items():
+        assert r.anomaly_count == sum(j.banks == bank for j in jumps)
+        assert r.top_five_years == len({t.year for t in top if t.banks == bank})
+        assert r.credit_risk_divergence_vector == growth.get(bank) and r.coefficient_of_variation == spread.get(bank)

@@ -60,6 +60,7 @@ CASES = {
     "duplicate_bank_years": ("duplicate_bank_years", {}),
     "ratio_consistency": ("ratio_consistency", {}),
     "panel_year_gaps": ("panel_year_gaps", {}),
+    "segment_drivers": ("segment_drivers", {}),
     "weighted_vs_simple_from_report": ("weighted_vs_simple", {"panel": "clean_report"}),
     "yoy_change_from_report": ("yoy_change", {"panel": "clean_report", "tie_break": R}),
     "growth_divergence_from_report": ("growth_divergence", {"panel": "clean_report"}),
