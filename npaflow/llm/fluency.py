@@ -8,9 +8,13 @@ the start, which every document has once. All counts cover all documents.
 The scores are a join of every document's word pairs with a table of pair counts.
 Pairs are sent to partitions by hash, many documents' pairs packed into one row.
 Each partition counts its pairs, looks them up at once, and sends back one sum for
-each document. Words beyond the most frequent ones count as one class of rare
-words. Pairs of very frequent words are counted beforehand in a table of fixed
-size that every executor gets, so that no pair's rows pile up in one partition.
+each document. Pairs of very frequent words are counted beforehand in a table of
+fixed size that every executor gets, so that no pair's rows pile up in one partition.
+
+Every executor also gets the counts of the most frequent words. All occurrences of
+any other word are sent to one partition by the word's hash, which counts them
+there: once with the words before it, once with the words after it. Together the
+two places know all that the score of a pair needs.
 """
 
 from __future__ import annotations
@@ -28,22 +32,26 @@ from pyspark.sql import functions as F
 from npaflow.llm.text import mix64, read_table, text_blocks, utf8, word_hashes
 from npaflow.session import materialize
 
-VOCABULARY = 1 << 20
+VOCABULARY = 1 << 20  # words whose counts every executor gets; rarer ones are counted where they are sent
 HEAD = 2048
 BACKOFF = 0.4
 WORDS_PER_PART = 4_000_000
 
+# A rare word's neighbour is its number, or its hash under the mark RARE. AFTER marks
+# the neighbours that follow the word; among them, number 0 is the end of a document.
+AFTER, RARE = np.uint64(1 << 63), np.uint64(1 << 62)
+
 
 @dataclass(frozen=True)
 class Words:
     """The most frequent words by hash, with counts.
 
-    Number 0 is the class of all others, the last number the start of a document.
+    Number 0 stands for any other word, its count is that of all of them together.
+    The last number is the start of a document.
     """
 
     hashes: np.ndarray
     counts: np.ndarray
-    rare_types: int
     head: np.ndarray
 
     @property
@@ -55,14 +63,14 @@ class Words:
         at[at == len(self.hashes)] = 0
         return np.where(self.hashes[at] == hashes, at + 1, 0) if len(self.hashes) else np.zeros(len(hashes), np.int64)
 
-    def backed_off(self, number: np.ndarray) -> np.ndarray:
-        """Log score of words without a counted pair."""
-        count = self.counts[number] / np.where(number == 0, max(1, self.rare_types), 1)
-        return np.log(BACKOFF * count / max(1, self.total))
+    def score(self, others: np.ndarray, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Log score of pairs that occur ``others`` times elsewhere, given the counts of their two words."""
+        backed_off = np.log(BACKOFF * np.maximum(word, 1) / max(1, self.total))
+        return np.where(others > 0, np.log(np.maximum(others, 1) / np.maximum(before, 1)), backed_off)
 
 
 def _pair_up(block: pa.RecordBatch, column: int, words: Words) -> tuple[np.ndarray, ...]:
-    """Number of every word, of the word before it, of its document, and the documents' sizes.
+    """Number of every word, of the word before it, of its document, the documents' sizes, and the words' hashes.
 
     The first word of a document follows its start.
     """
@@ -70,7 +78,7 @@ def _pair_up(block: pa.RecordBatch, column: int, words: Words) -> tuple[np.ndarr
     word = words.number(hashes)
     before = np.concatenate([[0], word[:-1]]) if len(word) else word
     before[(np.cumsum(sizes) - sizes)[sizes > 0]] = len(words.counts) - 1
-    return word, before, np.repeat(np.arange(len(sizes)), sizes), sizes
+    return word, before, np.repeat(np.arange(len(sizes)), sizes), sizes, hashes
 
 
 def count_words(texts: DataFrame) -> Words:
@@ -106,14 +114,14 @@ def count_words(texts: DataFrame) -> Words:
     fits = np.cumsum(by_count["types"].to_numpy()) <= VOCABULARY
     least = int(by_count["n"].to_numpy()[fits][-1]) if fits.any() else 1 << 62
     top = found.where(F.col("n") >= least).orderBy("word").toArrow()
-    rare = found.where(F.col("n") < least).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    rare = found.where(F.col("n") < least).agg(F.coalesce(F.sum("n"), F.lit(0))).first()
     hashes, counts = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
     order = np.argsort(hashes)
     counts = np.concatenate([[rare[0]], counts[order], [texts.count()]]).astype(np.int64)
     head = np.full(len(counts), -1, np.int32)
-    first = np.argsort(-counts, kind="stable")[:HEAD]
+    first = 1 + np.argsort(-counts[1:], kind="stable")[:HEAD]
     head[first] = np.arange(len(first))
-    return Words(hashes[order], counts, int(rare[1]), head)
+    return Words(hashes[order], counts, head)
 
 
 def _count_head_pairs(texts: DataFrame, shared) -> np.ndarray:
@@ -122,7 +130,7 @@ def _count_head_pairs(texts: DataFrame, shared) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(HEAD * HEAD, np.int64)
         for block in text_blocks(batches, 0):
-            word, before, _, _ = _pair_up(block, 0, shared.value)
+            word, before, *_ = _pair_up(block, 0, shared.value)
             a, b = shared.value.head[before], shared.value.head[word]
             np.add.at(counts, (a * HEAD + b)[(a >= 0) & (b >= 0)], 1)
         at = np.flatnonzero(counts)
@@ -134,13 +142,6 @@ def _count_head_pairs(texts: DataFrame, shared) -> np.ndarray:
     return counts
 
 
-def _sums(document: np.ndarray, before: np.ndarray, word: np.ndarray, others: np.ndarray, words: Words, documents: int) -> np.ndarray:
-    """Summed log score of each document's pairs, given how often each pair occurs elsewhere."""
-    seen = others > 0
-    score = np.where(seen, np.log(np.maximum(others, 1) / np.maximum(words.counts[before], 1)), words.backed_off(word))
-    return np.bincount(document, score, minlength=documents)
-
-
 def _own_count(*keys: np.ndarray) -> np.ndarray:
     """For each row, the number of rows with the same keys; equal rows stand together."""
     if not len(keys[0]):
@@ -150,6 +151,46 @@ def _own_count(*keys: np.ndarray) -> np.ndarray:
     return np.repeat(size, size)
 
 
+def _rare_pairs(word: np.ndarray, before: np.ndarray, document: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """All rare words with the word before and what comes after: hash, neighbour and document."""
+
+    def neighbour(number: np.ndarray, hashed: np.ndarray) -> np.ndarray:
+        return np.where(number > 0, number.astype(np.uint64), hashed >> np.uint64(2) | RARE)
+
+    second, first = np.flatnonzero(word == 0), np.flatnonzero(before == 0)
+    last = second[np.diff(document, append=-1)[second] != 0]
+    return (
+        np.concatenate([hashes[second], hashes[first - 1], hashes[last]]),
+        np.concatenate([neighbour(before[second], hashes[second - 1]), neighbour(word[first], hashes[first]) | AFTER, np.full(len(last), AFTER)]),
+        np.concatenate([document[second], document[first], document[last]]),
+    )
+
+
+def _score_rare(rare: np.ndarray, neighbour: np.ndarray, document: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Documents and log scores of the pairs of rare words, given all occurrences of these words.
+
+    Two rare words meet in two places. The first one's scores the pair if it occurs
+    elsewhere, the second one's if it does not.
+    """
+    order = np.lexsort((document, neighbour, rare))
+    rare, neighbour, document = rare[order], neighbour[order], document[order]
+    after = neighbour & AFTER > 0
+    others = _own_count(rare, neighbour) - _own_count(rare, neighbour, document)
+    own, both = _own_count(rare, after), neighbour & RARE > 0
+    other = words.counts[np.where(both, 0, neighbour & ~AFTER).astype(np.int64)]
+    score = words.score(others, np.where(after, own, other), np.where(after, other, own))
+    counted = (neighbour != AFTER) & (~both | (after == (others > 0)))
+    return document[counted], score[counted]
+
+
+def _unpack(rows: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The documents of all pairs, numbered over all rows, and how many numbers each row has."""
+    lengths = [len(x) // np.dtype(kind).itemsize for x in rows["a"].to_pylist()]
+    of = [np.frombuffer(x, np.uint16 if len(x) == 2 * n else np.uint32) for x, n in zip(rows["c"].to_pylist(), lengths)]
+    widths = np.array([int(x.max()) + 1 for x in of], np.int64)
+    return np.concatenate([np.zeros(0, np.int64), *(x + s for x, s in zip(of, np.cumsum(widths) - widths))]).astype(np.int64), widths
+
+
 def score_fluency(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every text: (id, n_words, log_score).
 
@@ -165,58 +206,71 @@ def score_fluency(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     head_pairs = context.broadcast(_count_head_pairs(texts, words))
     parts = max(1, -(-words.value.total // WORDS_PER_PART))
 
+    def cut(part: np.ndarray, document: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
+        """For each part that has pairs: its number, and the bytes of the columns and of the documents."""
+        order = np.argsort(part, kind="stable")
+        limits = np.searchsorted(part[order], np.arange(parts + 1))
+        sorted_columns = [c[order] for c in (*columns, document)]
+        for p in np.flatnonzero(np.diff(limits)).tolist():
+            yield p, *(c[limits[p] : limits[p + 1]].tobytes() for c in sorted_columns)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each block one row with its ids and the sums already known, and one row of pairs for each part."""
+        """For each block one row with its ids and the sums already known, and rows of pairs for each part."""
         task = TaskContext.get().partitionId() << 32
         for k, block in enumerate(text_blocks(batches, 1)):
-            word, before, document, sizes = _pair_up(block, 1, words.value)
+            word, before, document, sizes, hashes = _pair_up(block, 1, words.value)
+            counts, small = words.value.counts, np.uint16 if len(sizes) <= 1 << 16 else np.uint32
             a, b = words.value.head[before], words.value.head[word]
             known = np.flatnonzero((a >= 0) & (b >= 0))
             pair = a[known].astype(np.int64) * HEAD + b[known]
             order = np.argsort(document[known] * (HEAD * HEAD) + pair)
             known, pair = known[order], pair[order]
             others = head_pairs.value[pair] - _own_count(document[known], pair)
-            sums = _sums(document[known], before[known], word[known], others, words.value, len(sizes))
-            rest = np.flatnonzero((a < 0) | (b < 0))
+            sums = np.bincount(document[known], words.value.score(others, counts[before[known]], counts[word[known]]), minlength=len(sizes))
+            rest = np.flatnonzero(((a < 0) | (b < 0)) & (before > 0) & (word > 0))
             pair = before[rest].astype(np.uint64) << np.uint64(21) | word[rest].astype(np.uint64)
             part = (mix64(pair) % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            limits = np.searchsorted(part[order], np.arange(parts + 1))
-            pair, of = pair[order], document[rest][order].astype(np.uint32)
-            filled = np.flatnonzero(np.diff(limits))
-            cut = [slice(limits[p], limits[p + 1]) for p in filled]
-            low, high = pair.astype(np.uint32), (pair >> np.uint64(32)).astype(np.uint16)
-            rows = len(filled) + 1
+            rows = [(p, False, *x) for p, *x in cut(part, document[rest].astype(small), pair.astype(np.uint32), (pair >> np.uint64(32)).astype(np.uint16))]
+            rare, neighbour, of = _rare_pairs(word, before, document, hashes)
+            part = (mix64(rare) % np.uint64(parts)).astype(np.int64)
+            rows += [(p, True, *x) for p, *x in cut(part, of.astype(small), rare, neighbour)]
+            part, is_rare, first, second, third = zip(((task + k) % parts, False, sums.tobytes(), sizes.astype(np.int64).tobytes(), None), *rows)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([(task + k) % parts, *filled.tolist()], pa.int64()),
-                    pa.array([task + k] * rows, pa.int64()),
-                    pa.array([block.column(0).to_pylist(), *[None] * len(filled)], pa.list_(block.schema.field(0).type)),
-                    pa.array([sums.tobytes(), *(low[c].tobytes() for c in cut)], pa.binary()),
-                    pa.array([sizes.astype(np.int64).tobytes(), *(high[c].tobytes() for c in cut)], pa.binary()),
-                    pa.array([None, *(of[c].astype(np.uint16 if len(sizes) <= 1 << 16 else np.uint32).tobytes() for c in cut)], pa.binary()),
+                    pa.array(part, pa.int64()),
+                    pa.array([task + k] * len(part), pa.int64()),
+                    pa.array([block.column(0).to_pylist(), *[None] * len(rows)], pa.list_(block.schema.field(0).type)),
+                    pa.array(is_rare, pa.bool_()),
+                    *(pa.array(x, pa.binary()) for x in (first, second, third)),
                 ],
-                names=["part", "block", "ids", "a", "b", "c"],
+                names=["part", "block", "ids", "rare", "a", "b", "c"],
             )
 
     def look_up(table: pa.Table) -> pa.Table:
         """Count a part's pairs and sum the scores of each block's documents."""
-        pairs = table.filter(pc.is_null(table["ids"]))
+
+        def answer(rows: pa.Table, document: np.ndarray, score: np.ndarray, widths: np.ndarray) -> pa.Table:
+            sums = np.bincount(document, score, minlength=int(widths.sum()))
+            sums = [x.astype(np.float32).tobytes() for x in np.split(sums, np.cumsum(widths)[:-1])] if len(widths) else []
+            return pa.table({"block": rows["block"], "ids": pa.nulls(len(sums), table["ids"].type), "a": pa.array(sums, pa.binary()), "b": pa.nulls(len(sums), pa.binary())})
+
+        counts = words.value.counts
+        pairs = table.filter(pc.and_(pc.is_null(table["ids"]), pc.invert(table["rare"])))
+        document, widths = _unpack(pairs, np.uint32)
         low = np.frombuffer(b"".join(pairs["a"].to_pylist()), np.uint32)
         high = np.frombuffer(b"".join(pairs["b"].to_pylist()), np.uint16)
-        lengths = [len(x) // 4 for x in pairs["a"].to_pylist()]
-        of = [np.frombuffer(x, np.uint16 if len(x) == 2 * n else np.uint32) for x, n in zip(pairs["c"].to_pylist(), lengths)]
-        widths = np.array([int(x.max()) + 1 for x in of], np.int64)
-        document = np.concatenate([np.zeros(0, np.int64), *(x + s for x, s in zip(of, np.cumsum(widths) - widths))]).astype(np.int64)
         pair = high.astype(np.uint64) << np.uint64(32) | low
         order = np.argsort(pair, kind="stable")  # leaves each pair's documents in order
         pair, document = pair[order], document[order]
         others = _own_count(pair) - _own_count(document, pair)
         before, word = (pair >> np.uint64(21)).astype(np.int64), (pair & np.uint64((1 << 21) - 1)).astype(np.int64)
-        sums = _sums(document, before, word, others, words.value, int(widths.sum()))
-        sums = [x.astype(np.float32).tobytes() for x in np.split(sums, np.cumsum(widths)[:-1])] if len(widths) else []
-        answer = pa.table({"block": pairs["block"], "ids": pa.nulls(len(sums), table["ids"].type), "a": pa.array(sums, pa.binary()), "b": pa.nulls(len(sums), pa.binary())})
-        return pa.concat_tables([answer, table.filter(pc.is_valid(table["ids"])).select(["block", "ids", "a", "b"])])
+        frequent = answer(pairs, document, words.value.score(others, counts[before], counts[word]), widths)
+
+        pairs = table.filter(table["rare"])
+        document, widths = _unpack(pairs, np.uint64)
+        rare, neighbour = (np.frombuffer(b"".join(pairs[c].to_pylist()), np.uint64) for c in "ab")
+        others = answer(pairs, *_score_rare(rare, neighbour, document, words.value), widths)
+        return pa.concat_tables([frequent, others, table.filter(pc.is_valid(table["ids"])).select(["block", "ids", "a", "b"])])
 
     def add_up(table: pa.Table) -> pa.Table:
         """Add a block's sums, document by document."""
@@ -229,7 +283,7 @@ def score_fluency(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         mean = pa.array(total / np.maximum(sizes, 1), mask=sizes == 0)
         return pa.table({id_col: ids, "n_words": pa.array(sizes), "log_score": mean})
 
-    sent = docs.select(id_col, text_col).mapInArrow(send, f"part long, block long, ids array<{kind}>, a binary, b binary, c binary")
+    sent = docs.select(id_col, text_col).mapInArrow(send, f"part long, block long, ids array<{kind}>, rare boolean, a binary, b binary, c binary")
     summed = sent.groupBy("part").applyInArrow(look_up, f"block long, ids array<{kind}>, a binary, b binary")
     return summed.groupBy("block").applyInArrow(add_up, f"`{id_col}` {kind}, n_words long, log_score double")
 

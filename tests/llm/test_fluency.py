@@ -6,6 +6,7 @@ from math import log
 
 import pytest
 
+from npaflow.llm import fluency
 from npaflow.llm.fluency import BACKOFF, score_fluency
 
 
@@ -40,3 +41,15 @@ def test_repeated_rows_and_an_empty_table(spark):
     found = score_fluency(docs).collect()
     assert sorted((r.doc_id or 0, r.n_words) for r in found) == [(0, 1), (1, 2), (1, 2)]
     assert score_fluency(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("size", [0, 40])
+def test_rare_words_keep_their_own_counts(spark, monkeypatch, size):
+    monkeypatch.setattr(fluency, "VOCABULARY", size)
+    monkeypatch.setattr(fluency, "WORDS_PER_PART", 1000)
+    rng = random.Random(4)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.5)) % 3000}" for _ in range(rng.randrange(80))) for _ in range(120)]
+    texts += ["rare pair", "a rare pair", "rare pair rare pair", "never seen strings", "W1", texts[0], "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    found = {r.doc_id: r.log_score for r in score_fluency(docs).collect()}
+    assert found == {i: None if x is None else pytest.approx(x, abs=1e-4) for i, x in enumerate(by_counting(texts))}
