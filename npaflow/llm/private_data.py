@@ -4,7 +4,8 @@ Emails, IP addresses, card and phone numbers are found by their form. Other term
 can still reveal them: a name that stands next to one address again and again
 tells the reader whose address was removed. How much a term says about a protected
 value is measured over all documents by pointwise mutual information. A term that
-gives away most of a value's information is generalised together with it.
+gives away most of a value's information is generalised together with it, wherever
+it stands in a document that holds the value.
 """
 
 from __future__ import annotations
@@ -74,39 +75,71 @@ def _hash(text: str) -> int:
     return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
 
 
-def _terms_near(text: str, start: int, end: int) -> tuple[int, list[tuple[str, int, int]]]:
-    """A hash of the words around a value, and the terms among them with their places."""
+def split_terms(texts: list[str]) -> tuple[np.ndarray, ...]:
+    """Hashes, starts and ends of all terms of all texts in order, and each text's number of terms."""
+    places = [[m.span() for m in _TERM.finditer(t)] for t in texts]
+    # A term is known by the hash that all words of all documents get.
+    hashes, _ = word_hashes([t[a:b].encode() for t, found in zip(texts, places) for a, b in found], lower=True)
+    starts, ends = np.array([p for found in places for p in found], np.int64).reshape(-1, 2).T
+    return hashes.view(np.int64), starts, ends, np.array([len(found) for found in places], np.int64)
+
+
+def _outside(found: list[tuple[int, int, int]], starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which of the places from ``starts`` to ``ends`` touch none of the protected values."""
+    reach = np.maximum.accumulate([0, *(b for _, _, b in found)])
+    return reach[np.searchsorted([a for a, _, _ in found], ends)] <= starts
+
+
+def _around(text: str, start: int, end: int) -> tuple[int, int, int]:
+    """A hash of the words around a value, and where they start and end."""
     low, high = max(0, start - 40 * NEAR_WORDS), end + 40 * NEAR_WORDS
-    around = [*[*_WORD.finditer(text, low, start)][-NEAR_WORDS:], *[*_WORD.finditer(text, end, high)][:NEAR_WORDS]]
-    terms = [(t[0], t.start(), t.end()) for w in around for t in _TERM.finditer(text, w.start(), w.end())]
-    return _hash(" ".join(w[0] for w in around)), terms
+    before, after = [*_WORD.finditer(text, low, start)][-NEAR_WORDS:], [*_WORD.finditer(text, end, high)][:NEAR_WORDS]
+    return _hash(" ".join(w[0] for w in before + after)), before[0].start() if before else start, after[-1].end() if after else end
 
 
 _SPANS = "array<struct<start: long, kind: int, end: long>>"
-_NEAR = "array<struct<value: long, surroundings: long, term: long, start: long, end: long>>"
+_NEAR = "array<struct<value: long, surroundings: long, term: long>>"
+_SPAN_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]))
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    near_type = pa.list_(pa.struct([(x, pa.int64()) for x in ("value", "surroundings", "term", "start", "end")]))
-    span_type = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]))
+    """Protected values with the terms near them, and the texts that hold any."""
+    near_type = pa.list_(pa.struct([(x, pa.int64()) for x in ("value", "surroundings", "term")]))
     for block in text_blocks(batches, 2):
-        spans, near = [], []
-        for text in block.column(2).to_pylist():
-            found = find_private(text or "")
+        texts = block.column(2).to_pylist()
+        every = [find_private(text or "") for text in texts]
+        hashes, starts, ends, sizes = split_terms([t if found else "" for t, found in zip(texts, every)])
+        limits = np.concatenate([[0], np.cumsum(sizes)])
+        spans, near, values = [], [], []
+        for text, found, low, high in zip(texts, every, limits[:-1], limits[1:]):
             spans.append([{"start": a, "kind": k, "end": b} for a, k, b in found])
+            values.append([_hash(text[a:b].lower()) for a, _, b in found])
+            free = low + np.flatnonzero(_outside(found, starts[low:high], ends[low:high])) if found else []
             rows = []
-            for a, _, b in found:
-                surroundings, terms = _terms_near(text, a, b)
-                # A term is known by the hash that all words of all documents get.
-                hashes = word_hashes([t.encode() for t, _, _ in terms], lower=True)[0].view(np.int64).tolist() if terms else []
-                value = _hash(text[a:b].lower())
-                rows += [
-                    {"value": value, "surroundings": surroundings, "term": h, "start": s, "end": e}
-                    for h, (_, s, e) in zip(hashes, terms)
-                    if not any(s < y and x < e for x, _, y in found)
-                ]
+            for value, (a, _, b) in zip(values[-1], found):
+                surroundings, first, last = _around(text, a, b)
+                close = free[np.searchsorted(ends[free], first, side="right") : np.searchsorted(starts[free], last)]
+                rows += [{"value": value, "surroundings": surroundings, "term": h} for h in hashes[close].tolist()]
             near.append(rows)
-        yield pa.RecordBatch.from_arrays([block.column(0), block.column(1), pa.array(spans, span_type), pa.array(near, near_type)], names=["row", "id", "spans", "near"])
+        held = pa.array([t if found else None for t, found in zip(texts, every)], pa.string())
+        yield pa.RecordBatch.from_arrays(
+            [block.column(0), block.column(1), pa.array(spans, _SPAN_TYPE), pa.array(near, near_type), pa.array(values, pa.list_(pa.int64())), held],
+            names=["row", "id", "spans", "near", "values", "text"],
+        )
+
+
+def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All places of each text's revealing terms outside its protected values."""
+    kind = KINDS.index("term")
+    for block in text_blocks(batches, 1):
+        hashes, starts, ends, sizes = split_terms(block.column(1).to_pylist())
+        limits = np.concatenate([[0], np.cumsum(sizes)])
+        places = []
+        for spans, terms, low, high in zip(block.column(2).to_pylist(), block.column(3).to_pylist(), limits[:-1], limits[1:]):
+            at = low + np.flatnonzero(np.isin(hashes[low:high], np.array(terms, np.int64)))
+            at = at[_outside([(s["start"], s["kind"], s["end"]) for s in spans], starts[at], ends[at])]
+            places.append([{"start": a, "kind": kind, "end": b} for a, b in zip(starts[at].tolist(), ends[at].tolist())])
+        yield pa.RecordBatch.from_arrays([block.column(0), pa.array(places, _SPAN_TYPE)], names=["row", "terms"])
 
 
 def _count_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
@@ -154,11 +187,12 @@ def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = materialize(rows.mapInArrow(_find, f"row long, id {kind}, spans {_SPANS}, near {_NEAR}"), "private")
-    near = found.select("row", F.explode("near").alias("near")).select("row", "near.*")
-    terms = near.join(revealing_terms(near.drop("row"), docs.select(text_col)), ["value", "term"])
-    term = F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end")
-    more = terms.groupBy("row").agg(F.collect_set(term).alias("terms"))
+    found = materialize(rows.mapInArrow(_find, f"row long, id {kind}, spans {_SPANS}, near {_NEAR}, values array<long>, text string"), "private")
+    near = found.select(F.explode("near").alias("near")).select("near.*")
+    revealing = revealing_terms(near, docs.select(text_col)).groupBy("value").agg(F.collect_set("term").alias("terms"))
+    held = found.select("row", F.explode(F.array_distinct("values")).alias("value")).join(revealing, "value")
+    held = held.groupBy("row").agg(F.flatten(F.collect_set("terms")).alias("terms"))
+    more = found.select("row", "text", "spans").join(held, "row").select("row", "text", "spans", "terms").mapInArrow(_place, f"row long, terms {_SPANS}")
     spans = F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", "terms")))
     return found.join(more, "row", "left").select(F.col("id").alias(id_col), F.col("spans").alias("base"), spans.alias("spans"))
 

@@ -56,3 +56,19 @@ def test_a_name_that_gives_an_address_away_is_a_span(spark):
     clean = {r.doc_id: r.text for r in redact(docs.where("doc_id < 402"), found).collect()}
     assert clean[0] == "the mail of <TERM> number0 <EMAIL> and others" and clean[10] == rows[10][1] and clean[401] is None
     assert find_private_data(docs.limit(0)).count() == 0
+
+
+def spans_by_id(spark, rows):
+    texts = dict(rows)
+    found = find_private_data(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    return {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans] for r in found.collect()}
+
+
+def test_a_revealing_name_is_a_span_wherever_its_document_has_it(spark):
+    far = " ".join(f"word{k}" for k in range(100))
+    rows = [(i, f"note {i} by Zelmira for zm@x.org") for i in range(5)]
+    rows += [(5, f"Zelmira {far} zm@x.org {far} ZELMIRA"), (6, "Zelmira alone")]
+    rows += [(i, f"note {i} by somebody for others, word{i}") for i in range(7, 300)]
+    found = spans_by_id(spark, rows)
+    assert found[0] == ["Zelmira", "zm@x.org"] and found[5] == ["Zelmira", "zm@x.org", "ZELMIRA"]
+    assert not found[6] and not found[7]
