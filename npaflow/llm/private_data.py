@@ -142,12 +142,15 @@ def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([block.column(0), pa.array(places, _SPAN_TYPE)], names=["row", "terms"])
 
 
-def _count_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """In how many documents each of ``terms`` occurs: (term, documents).
+def _count_terms(texts: DataFrame, terms: DataFrame, repeated: DataFrame) -> DataFrame:
+    """In how many different texts each of ``terms`` occurs: (term, documents).
 
-    A Bloom filter of the terms keeps almost all other words from being sent.
+    ``texts`` has each text with its digest, ``repeated`` the digests that occur more
+    than once. A Bloom filter of the terms keeps almost all other words from being
+    sent, and one of the repeated digests lets all other texts be counted on the spot.
     """
-    table = texts.sparkSession.sparkContext.broadcast(build_filter(terms))
+    context = texts.sparkSession.sparkContext
+    table, copies = context.broadcast(build_filter(terms)), context.broadcast(build_filter(repeated))
     parts = bytes(i if i >= 128 or chr(i).isalpha() else 32 for i in range(256))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,26 +158,36 @@ def _count_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
             words, sizes = word_hashes([t.translate(parts) for t in utf8(block.column(0))], lower=True)
             hit = np.flatnonzero(may_hold(table.value, words.view(np.int64)))
             pairs = np.unique(np.stack([words[hit].view(np.int64), np.repeat(np.arange(len(sizes)), sizes)[hit]]), axis=1)
-            term, n = np.unique(pairs[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(term), pa.array(n)], names=["term", "n"])
+            digests = block.column(1).to_numpy()
+            copied = may_hold(copies.value, digests)[pairs[1]]
+            term, n = np.unique(pairs[0][~copied], return_counts=True)
+            again = np.unique(np.stack([pairs[0][copied], digests[pairs[1][copied]]]), axis=1)
+            digest = pa.array(np.concatenate([np.zeros(len(term), np.int64), again[1]]), mask=np.arange(len(term) + again.shape[1]) < len(term))
+            n = np.concatenate([n, np.ones(again.shape[1], np.int64)])
+            yield pa.RecordBatch.from_arrays([digest, pa.array(np.concatenate([term, again[0]])), pa.array(n)], names=["digest", "term", "n"])
 
-    return texts.mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("documents")).join(terms, "term")
+    found = texts.mapInArrow(run, "digest long, term long, n long").groupBy("digest", "term").agg(F.sum("n").alias("n"))
+    once = F.when(F.col("digest").isNull(), F.col("n")).otherwise(1)
+    return found.groupBy("term").agg(F.sum(once).alias("documents")).join(terms, "term")
 
 
 def revealing_terms(near: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs (value, term) of which the term discloses the value.
 
-    Copies of the same surroundings count once. A value's information is that of
-    meeting it in a random document; a term discloses it if knowing the term gives
-    at least ``DISCLOSURE`` of that.
+    Copies of the same surroundings count once, and so do copies of a text. A
+    value's information is that of meeting it in a random text; a term discloses it
+    if knowing the term gives at least ``DISCLOSURE`` of that.
     """
+    texts = texts.select("*", F.xxhash64(*texts.columns).alias("digest"))
+    digests = materialize(texts.groupBy("digest").agg(F.count("*").alias("n")), "text-digests")
     met = near.select("value", "term", "surroundings").distinct().groupBy("value", "term").agg(F.count("*").alias("both"))
     met = materialize(met.where(F.col("both") >= LEAST_CONTEXTS), "terms-near")
     values = near.join(met.select("value").distinct(), "value", "left_semi").select("value", "surroundings").distinct()
     values = values.groupBy("value").agg(F.count("*").alias("contexts"))
-    documents = _count_terms(texts, materialize(met.select("term").distinct(), "terms"))
-    information = F.log(F.lit(float(max(2, texts.count()))) / F.col("contexts"))
-    gained = F.log(F.lit(float(max(2, texts.count()))) * F.col("both") / (F.greatest("documents", "both") * F.col("contexts")))
+    documents = _count_terms(texts, materialize(met.select("term").distinct(), "terms"), digests.where("n > 1").select("digest"))
+    total = F.lit(float(max(2, digests.count())))
+    information = F.log(total / F.col("contexts"))
+    gained = F.log(total * F.col("both") / (F.greatest("documents", "both") * F.col("contexts")))
     return met.join(values, "value").join(documents, "term").where(gained >= DISCLOSURE * information).select("value", "term")
 
 

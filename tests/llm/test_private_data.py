@@ -72,3 +72,10 @@ def test_a_revealing_name_is_a_span_wherever_its_document_has_it(spark):
     found = spans_by_id(spark, rows)
     assert found[0] == ["Zelmira", "zm@x.org"] and found[5] == ["Zelmira", "zm@x.org", "ZELMIRA"]
     assert not found[6] and not found[7]
+
+
+def test_copies_of_a_text_do_not_hide_a_revealing_name(spark):
+    rows = [(i, f"note {'abcde'[i % 5] * 4} by Zelmira for zm@x.org") for i in range(500)]
+    rows += [(i, f"note {i} by somebody for others") for i in range(500, 900)]
+    found = spans_by_id(spark, rows)
+    assert all(found[i] == ["Zelmira", "zm@x.org"] for i in range(500)) and not found[500]
