@@ -11,17 +11,21 @@ it stands in a document that holds the value.
 from __future__ import annotations
 
 import re
+import sys
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from npaflow.llm.bloom import build_filter, may_hold
-from npaflow.llm.text import read_table, text_blocks, utf8, word_hashes
+from npaflow.llm.text import mix64, read_table, run_hashes, text_blocks
 from npaflow.session import materialize
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -37,7 +41,6 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NO_DIGIT = re.compile(r"[^0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_TERM = re.compile(r"[^\W\d_]{3,}")
 
 
 def _luhn(digits: str) -> bool:
@@ -75,13 +78,28 @@ def _hash(text: str) -> int:
     return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
 
 
+@lru_cache(maxsize=1)
+def _letters() -> np.ndarray:
+    """A number for every letter of any script and every mark on letters, equal for both cases; 0 for other characters."""
+    letters = [c for c in range(sys.maxunicode + 1) if unicodedata.category(chr(c))[0] in "LM"]
+    table = np.zeros(sys.maxunicode + 1, np.uint64)
+    table[letters] = mix64(np.array([ord(chr(c).lower()[0]) for c in letters], np.uint64))
+    return table
+
+
 def split_terms(texts: list[str]) -> tuple[np.ndarray, ...]:
-    """Hashes, starts and ends of all terms of all texts in order, and each text's number of terms."""
-    places = [[m.span() for m in _TERM.finditer(t)] for t in texts]
-    # A term is known by the hash that all words of all documents get.
-    hashes, _ = word_hashes([t[a:b].encode() for t, found in zip(texts, places) for a, b in found], lower=True)
-    starts, ends = np.array([p for found in places for p in found], np.int64).reshape(-1, 2).T
-    return hashes.view(np.int64), starts, ends, np.array([len(found) for found in places], np.int64)
+    """Hashes, starts and ends of all terms of all texts in order, and each text's number of terms.
+
+    A term is a run of letters of any length. Equal terms have equal hashes in
+    every process, whatever their case.
+    """
+    values = _letters()[np.frombuffer(("\n" + "\n".join(texts) + "\n").encode("utf-32-le"), np.uint32)]
+    edge = np.flatnonzero(np.diff(values != 0)) + 1
+    starts, ends = edge[::2], edge[1::2]
+    limits = np.cumsum(np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts)))
+    sizes = np.diff(np.searchsorted(starts, limits, side="right"), prepend=0)
+    begins = np.repeat(np.concatenate([[0], limits[:-1]]) + 1, sizes)
+    return run_hashes(values, starts, ends).view(np.int64), starts - begins, ends - begins, sizes
 
 
 def _outside(found: list[tuple[int, int, int]], starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -148,27 +166,45 @@ def _count_terms(texts: DataFrame, terms: DataFrame, repeated: DataFrame) -> Dat
     ``texts`` has each text with its digest, ``repeated`` the digests that occur more
     than once. A Bloom filter of the terms keeps almost all other words from being
     sent, and one of the repeated digests lets all other texts be counted on the spot.
+    The others each send one list of terms, of which one for each digest counts.
     """
     context = texts.sparkSession.sparkContext
     table, copies = context.broadcast(build_filter(terms)), context.broadcast(build_filter(repeated))
-    parts = bytes(i if i >= 128 or chr(i).isalpha() else 32 for i in range(256))
+
+    def rows(digests: np.ndarray | None, terms: np.ndarray, ends: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        digest = pa.nulls(len(n), pa.int64()) if digests is None else pa.array(digests)
+        lists = pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), pa.array(terms))
+        return pa.RecordBatch.from_arrays([digest, lists, pa.array(n)], names=["digest", "terms", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for block in text_blocks(batches, 0):
-            words, sizes = word_hashes([t.translate(parts) for t in utf8(block.column(0))], lower=True)
-            hit = np.flatnonzero(may_hold(table.value, words.view(np.int64)))
-            pairs = np.unique(np.stack([words[hit].view(np.int64), np.repeat(np.arange(len(sizes)), sizes)[hit]]), axis=1)
+            found, _, _, sizes = split_terms([t or "" for t in block.column(0).to_pylist()])
+            hit = np.flatnonzero(may_hold(table.value, found))
+            pairs = np.unique(np.stack([np.repeat(np.arange(len(sizes)), sizes)[hit], found[hit]]), axis=1)
             digests = block.column(1).to_numpy()
-            copied = may_hold(copies.value, digests)[pairs[1]]
-            term, n = np.unique(pairs[0][~copied], return_counts=True)
-            again = np.unique(np.stack([pairs[0][copied], digests[pairs[1][copied]]]), axis=1)
-            digest = pa.array(np.concatenate([np.zeros(len(term), np.int64), again[1]]), mask=np.arange(len(term) + again.shape[1]) < len(term))
-            n = np.concatenate([n, np.ones(again.shape[1], np.int64)])
-            yield pa.RecordBatch.from_arrays([digest, pa.array(np.concatenate([term, again[0]])), pa.array(n)], names=["digest", "term", "n"])
-
-    found = texts.mapInArrow(run, "digest long, term long, n long").groupBy("digest", "term").agg(F.sum("n").alias("n"))
-    once = F.when(F.col("digest").isNull(), F.col("n")).otherwise(1)
-    return found.groupBy("term").agg(F.sum(once).alias("documents")).join(terms, "term")
+            copied = may_hold(copies.value, digests)
+            once = pairs[1][~copied[pairs[0]]]
+            terms, at = np.unique(np.concatenate([terms, once]), return_inverse=True)
+            counts = np.bincount(at, np.concatenate([counts, np.ones(len(once))]), minlength=len(terms)).astype(np.int64)
+            if len(terms) > 1_000_000:
+                yield rows(None, terms, np.arange(1, len(terms) + 1), counts)
+                terms, counts = terms[:0], counts[:0]
+            _, first = np.unique(digests, return_index=True)
+            listed = copied & np.isin(np.arange(len(digests)), first)
+            ends = np.cumsum(np.bincount(pairs[0], minlength=len(digests))[listed])
+            yield rows(digests[listed], pairs[1][listed[pairs[0]]], ends, np.ones(len(ends), np.int64))
+        yield rows(None, terms, np.arange(1, len(terms) + 1), counts)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            times = np.repeat(batch.column(1).to_numpy(), pc.list_value_length(batch.column(0)).to_numpy())
+            term, at = np.unique(batch.column(0).flatten().to_numpy(), return_inverse=True)
+            yield pa.RecordBatch.from_arrays([pa.array(term), pa.array(np.bincount(at, times, minlength=len(term)).astype(np.int64))], names=["term", "n"])
+
+    found = materialize(texts.mapInArrow(run, "digest long, terms array<long>, n long"), "term-lists")
+    every = found.where("digest IS NULL").union(found.where("digest IS NOT NULL").dropDuplicates(["digest"])).select("terms", "n")
+    return every.mapInArrow(add_up, "term long, n long").groupBy("term").agg(F.sum("n").alias("documents")).join(terms, "term")
 
 
 def revealing_terms(near: DataFrame, texts: DataFrame) -> DataFrame:

@@ -79,3 +79,13 @@ def test_copies_of_a_text_do_not_hide_a_revealing_name(spark):
     rows += [(i, f"note {i} by somebody for others") for i in range(500, 900)]
     found = spans_by_id(spark, rows)
     assert all(found[i] == ["Zelmira", "zm@x.org"] for i in range(500)) and not found[500]
+
+
+def test_names_of_any_script_and_length_next_to_any_punctuation(spark):
+    names = ["“Zelmira”", "王伟", "—Łucja—", "（हिन्दी）"]
+    rows = [(i, f"note {i} by {names[i % 4]} for z{i % 4}@x.org") for i in range(20)]
+    rows += [(20, "for z3@x.org by ŁUCJA"), (21, "for z2@x.org, ŁUCJA")]
+    rows += [(i, f"note {i} by somebody for “others”") for i in range(22, 500)]
+    found = spans_by_id(spark, rows)
+    assert [found[i][0] for i in range(4)] == ["Zelmira", "王伟", "Łucja", "हिन्दी"]
+    assert found[21] == ["z2@x.org", "ŁUCJA"] and found[20] == ["z3@x.org"] and not found[22]
