@@ -31,10 +31,13 @@ SIMILARITY_PERCENT = 75
 BANDS, BAND_VALUES = 40, 5
 FUNCTIONS = BANDS * BAND_VALUES // 2
 # A sketch splits the hash range into this many bins, and keeps for each whether
-# it holds a shingle, and one bit of its smallest. Texts whose sketches
+# it holds a shingle, and one bit of its smallest. Large texts whose sketches
 # suggest less than this similarity are not compared in full; the estimate of
-# a similarity of 0.75 lies at least four standard deviations above.
+# a similarity of 0.75 lies about four standard deviations above.
 BINS, LEAST_ESTIMATE = 1024, 0.665
+# In smaller texts hardly any shingles share a bin, so that a bound that no similar
+# pair can miss rules out as much as the estimate. In larger ones it rules out too little.
+FEW_SHINGLES = 64
 WORDS = BINS // 64
 
 _SEEDS = mix64(np.arange(1, 2 * FUNCTIONS + 1, dtype=np.uint64)).astype(np.uint32)
@@ -85,9 +88,13 @@ def _maybe_similar(a: str, b: str) -> str:
     # In a bin filled on both sides, different shingles have the same bit half of
     # the time; ``filled`` bins on either side are those of both less the common ones.
     both, alike = common(1, WORDS), common(WORDS + 1, 2 * WORDS)
+    estimate = f"2 * {alike} - {both} >= {LEAST_ESTIMATE} * ({a}.filled + {b}.filled - {both})"
+    # A common shingle makes its bin alike unless a smaller one hides it on either side.
+    hidden = f"{a}.size - {a}.filled + {b}.size - {b}.filled"
+    possible = f"{100 + SIMILARITY_PERCENT} * ({alike} + {hidden}) >= {SIMILARITY_PERCENT} * ({a}.size + {b}.size)"
     return (
         f"100 * least({a}.size, {b}.size) >= {SIMILARITY_PERCENT} * greatest({a}.size, {b}.size) "
-        f"AND 2 * {alike} - {both} >= {LEAST_ESTIMATE} * ({a}.filled + {b}.filled - {both})"
+        f"AND IF(least({a}.size, {b}.size) < {FEW_SHINGLES}, {possible}, {estimate})"
     )
 
 

@@ -2,7 +2,9 @@
 
 import random
 
-from npaflow.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+import numpy as np
+
+from npaflow.llm.near_duplicates import WORDS, _maybe_similar, drop_near_duplicates, group_near_duplicates, sketch
 
 SCHEMA = "doc_id bigint, text string"
 
@@ -68,3 +70,19 @@ def test_documents_keep_their_columns(spark):
     left = drop_near_duplicates(docs)
     assert left.schema == docs.schema
     assert [r.doc_id for r in left.collect()] == [1]
+
+
+def test_sketches_never_rule_out_similar_small_texts(spark):
+    rng = np.random.default_rng(6)
+    rows = []
+    for k in range(6000):
+        # 6 of 8, 9 of 12 or 60 of 80 shingles in common: a similarity of exactly 0.75.
+        n = (1, 1.5, 10)[k % 3]
+        shingles = rng.integers(0, 1 << 64, int(8 * n), np.uint64)
+        own = int(n)
+        for part in (shingles[own:], np.delete(shingles, slice(own, int(2 * n)))):
+            bits = sketch(np.sort(part))
+            rows.append((k, len(part), bits.tolist(), int(np.bitwise_count(bits[:WORDS].view(np.uint64)).sum())))
+    schema = "pair int, size long, sketch array<long>, filled long"
+    x, y = (spark.createDataFrame(rows[i::2], schema).alias(name) for i, name in enumerate("xy"))
+    assert x.join(y, "pair").selectExpr(f"{_maybe_similar('x', 'y')} AS kept").where("NOT kept").count() == 0
