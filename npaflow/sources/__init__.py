@@ -9,13 +9,13 @@ from npaflow.sources.panel import (
     read_saved_panel,
     validate_panel_export,
 )
-from npaflow.sources.report import index_csv_lines, read_report, read_report_csv
+from npaflow.sources.report import csv_records, read_report, read_report_csv
 from npaflow.sources.versioned import VersionedTable
 
 __all__ = [
     "VersionedTable",
+    "csv_records",
     "export_panel_csv",
-    "index_csv_lines",
     "load_panel_export",
     "read_panel",
     "read_panel_csv",
