@@ -91,6 +91,9 @@ SUBTOTAL_LABELS = {
     "foreign banks": FOREIGN_BANKS,
 }
 
+# Lower-case name of the line that ends a year block with the whole system's amounts.
+SYSTEM_TOTAL = "all scheduled commercial banks"
+
 
 def classify_segment(key: Column, rules=DEFAULT_SEGMENT_RULES, default: str = FOREIGN_BANKS) -> Column:
     """Segment label of the first rule matching ``key``; ``default`` otherwise (also for NULL)."""

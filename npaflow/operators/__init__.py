@@ -43,13 +43,16 @@ from npaflow.operators.quality import (
     report_quality_summary,
     revised_bank_years,
     segment_disagreement,
+    subtotal_reconciliation,
     undated_lines,
     unparsed_cells,
 )
+from npaflow.operators.roles import PanelRoles
 from npaflow.operators.sequence import previous_in_order
 from npaflow.operators.summaries import concentration_trend, skew_summary, spread_trend, trend_extremes
 
 __all__ = [
+    "PanelRoles",
     "annotate_report", "backfill_segment", "bank_counts", "bank_counts_approx", "bank_timeline",
     "block_ids", "classify_by_rules", "clean_report", "concentration_trend", "deduplicate_panel",
     "delta_stats", "dispersion", "dispersion_approx", "document_structure", "drop_summary_rows",
@@ -58,6 +61,6 @@ __all__ = [
     "panel_year_gaps", "parse_numbers", "previous_in_order", "ratio_consistency", "ratio_deltas",
     "report_quality_summary", "revised_bank_years", "segment_disagreement", "segment_weighted_ratio",
     "segment_yoy", "share_vs_exposure", "skew_summary", "spike_explanations", "spread_trend",
-    "system_npa_totals", "top_n_concentration", "trend_extremes", "undated_lines", "unparsed_cells",
+    "subtotal_reconciliation", "system_npa_totals", "top_n_concentration", "trend_extremes", "undated_lines", "unparsed_cells",
     "volatility", "weighted_vs_simple", "yoy_change", "zscore_anomalies",
 ]

@@ -76,13 +76,15 @@ def annotate_report(
     subtotals=None,
     null_tokens=NULL_TOKENS,
     bucket_lines: int = DEFAULT_BUCKET_LINES,
+    more_phrases: tuple[str, ...] = (),
 ) -> DataFrame:
     """Every report line with its block, filled year, names, segments and parsed numbers.
 
     Adds: line_no, block_id, block_marker, filled_year, name_key, display_name,
     rule_bank_type, bank_type (by ``segments``: "rules" or "subtotals"),
     is_bank_line, and the parsed gross_npas_value, gross_advances_value, npa_ratio_value.
-    Nothing is dropped; the raw cells are kept.
+    Nothing is dropped; the raw cells are kept. ``more_phrases`` mark further lines as
+    no bank lines, besides the default ones: plain text in any case.
     """
     if segments not in ("rules", "subtotals", "both"):
         raise ValueError("segments must be 'rules', 'subtotals' or 'both'")
@@ -96,7 +98,7 @@ def annotate_report(
         {
             "filled_year": year_from_marker("block_marker"),
             "rule_bank_type": classify_segment(F.col("name_key"), rules),
-            "is_bank_line": ~is_summary_name(F.col("name_key")),
+            "is_bank_line": ~is_summary_name(F.col("name_key"), (*SUMMARY_PHRASES, *(F.lower(F.lit(p)) for p in more_phrases if p))),
             "gross_npas_value": parse_amount("gross_npas", null_tokens),
             "gross_advances_value": parse_amount("gross_advances", null_tokens),
             "npa_ratio_value": parse_amount("gross_npas_to_gr", null_tokens),
@@ -117,20 +119,22 @@ def clean_report(
     null_tokens=NULL_TOKENS,
     bucket_lines: int = DEFAULT_BUCKET_LINES,
     keep: tuple[str, ...] = (),
+    more_phrases: tuple[str, ...] = (),
 ) -> DataFrame:
     """Raw report lines to the clean panel, one row per bank line.
 
     Years are filled from the line's block before summary lines are dropped,
     so a year written on a subtotal line still reaches the banks below it.
     ``segments="subtotals"`` takes the segment from the next subtotal line in
-    the block instead of the name rules. Nothing is deduplicated.
+    the block instead of the name rules. ``more_phrases`` are the caller's own phrases
+    of footnotes and totals, in any case. Nothing is deduplicated.
 
     Columns: line_id, report_file, year, bank_type, banks, gross_npas,
     gross_advances, npa_ratio, plus any ``keep`` columns of the input.
     """
     if segments not in ("rules", "subtotals"):
         raise ValueError("segments must be 'rules' or 'subtotals'")
-    a = annotate_report(lines, segments, rules, subtotals, null_tokens, bucket_lines)
+    a = annotate_report(lines, segments, rules, subtotals, null_tokens, bucket_lines, more_phrases)
     return a.where(F.col("is_bank_line")).select(
         "line_id",
         "report_file",

@@ -353,6 +353,11 @@ def _latest_type() -> Column:
     return F.max_by(F.col(SEG), F.struct(F.col(YEAR), F.col(SEG)))
 
 
+def _variance(value: str) -> Column:
+    # Partial results of equal values merge to a variance slightly above 0.
+    return F.when(F.min(value) == F.max(value), F.lit(0.0)).otherwise(F.var_pop(value))
+
+
 def volatility(panel: DataFrame, min_periods: int = 3, sigma_mode: str = "sqrt") -> DataFrame:
     """Coefficient of variation of each bank's reported ratios.
 
@@ -371,7 +376,7 @@ def volatility(panel: DataFrame, min_periods: int = 3, sigma_mode: str = "sqrt")
             _latest_type().alias(SEG),
             F.count(F.lit(1)).alias("reporting_years"),
             F.avg(RATIO).alias("m"),
-            F.var_pop(RATIO).alias("v"),
+            _variance(RATIO).alias("v"),
         )
         .where((F.col("reporting_years") >= min_periods) & (F.col("m") > 0))
     )
@@ -400,7 +405,7 @@ def ratio_deltas(panel: DataFrame, tie_break: Sequence[str] = PANEL_TIE_BREAK, e
 
 def _delta_moments(deltas: DataFrame) -> DataFrame:
     d = deltas.where(F.col("delta").isNotNull())
-    return d.agg(F.count(F.lit(1)).alias("delta_count"), F.avg("delta").alias("mean_delta"), F.var_pop("delta").alias("variance_delta"))
+    return d.agg(F.count(F.lit(1)).alias("delta_count"), F.avg("delta").alias("mean_delta"), _variance("delta").alias("variance_delta"))
 
 
 def delta_stats(panel: DataFrame, tie_break: Sequence[str] = PANEL_TIE_BREAK) -> DataFrame:

@@ -103,6 +103,24 @@ def document_structure(
     )
 
 
+def running_counts(
+    structured: DataFrame, events: dict[str, Column], file_col: str = FILE, order_col: str = ORDER
+) -> DataFrame:
+    """Add, for every name in ``events``, how many lines above this one in its file meet the condition.
+
+    ``structured`` must come from ``document_structure``. Counts are carried over
+    buckets like block numbers, so no task holds a whole file.
+    """
+    df = structured.withColumns({f"_is_{name}": F.coalesce(cond, F.lit(False)).cast("long") for name, cond in events.items()})
+    above = Window.partitionBy(file_col, _BUCKET).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(file_col).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    totals = df.groupBy(file_col, _BUCKET).agg(*[F.sum(f"_is_{name}").alias(f"_all_{name}") for name in events])
+    carry = totals.select(file_col, _BUCKET, *[F.coalesce(F.sum(f"_all_{name}").over(before), F.lit(0)).alias(f"_before_{name}") for name in events])
+    counted = df.withColumns({name: F.coalesce(F.sum(f"_is_{name}").over(above), F.lit(0)) for name in events})
+    out = counted.join(carry, [file_col, _BUCKET], "left")
+    return out.select(*structured.columns, *[(F.col(name) + F.col(f"_before_{name}")).alias(name) for name in events])
+
+
 def backfill_labels(
     structured: DataFrame,
     label: Column,

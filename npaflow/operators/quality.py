@@ -4,7 +4,8 @@ Each check returns the offending rows (or a per-file summary) so that a load
 can be inspected before the metrics run: spelling variants that split a
 bank's history, duplicate bank-years, ratios that disagree with the amounts,
 cells that are not numbers, lines with no year, segments that disagree
-between name rules and subtotal lines, and bank-years refiled later.
+between name rules and subtotal lines, bank-years refiled later, and files
+whose own totals disagree with their lines.
 """
 
 from __future__ import annotations
@@ -12,10 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from npaflow.functions.names import match_key
-from npaflow.functions.numbers import NULL_TOKENS, cell_has_digit, is_null_token, number_prefix
+from npaflow.functions.names import match_key, name_key
+from npaflow.functions.numbers import NULL_TOKENS, cell_has_digit, is_null_token, number_prefix, parse_amount
 from npaflow.functions.rounding import round_half_away as rnd
+from npaflow.functions.rules import SYSTEM_TOTAL, is_summary_name, subtotal_label
+from npaflow.operators.ordered import DEFAULT_BUCKET_LINES, document_structure, running_counts, year_from_marker
 from npaflow.schema import PANEL_COLUMNS
+from npaflow.session import materialize
 
 NUMBER_CELL_NAMES = ("gross_npas", "gross_advances", "gross_npas_to_gr")
 
@@ -212,3 +216,58 @@ def revised_bank_years(clean: DataFrame) -> DataFrame:
         F.col("first.gross_npas").alias("first_gross_npas"),
         F.col("latest.gross_npas").alias("latest_gross_npas"),
     )
+
+
+def subtotal_reconciliation(lines: DataFrame, bucket_lines: int = DEFAULT_BUCKET_LINES) -> DataFrame:
+    """Every control line of a report beside the sum of the bank lines it covers.
+
+    A segment subtotal covers the bank lines above it, back to the subtotal before or
+    the start of its year block; a system total covers all bank lines above it in
+    its block. Gaps are reported less summed. Sums skip amounts that aren't reported, and are
+    NULL if none is left.
+
+    Lines are numbered by the control lines above them in their file. Lines with the
+    same numbers are added up first, which leaves few rows for a block.
+
+    Columns: line_id, report_file, year, label, bank_lines, reported_npas, summed_npas,
+    npas_gap, reported_advances, summed_advances, advances_gap (2 places).
+    """
+    cells = lines.select("line_id", "report_file", "year", "banks", "gross_npas", "gross_advances")
+    s = document_structure(cells, bucket_lines=bucket_lines).withColumn("name_key", name_key("banks"))
+    is_subtotal, is_total = subtotal_label(F.col("name_key")).isNotNull(), F.col("name_key") == SYSTEM_TOTAL
+    s = running_counts(s, {"subtotals": is_subtotal, "totals": is_total})
+    kind = F.when(is_subtotal, F.lit("subtotal")).when(is_total, F.lit("total")).when(~is_summary_name(F.col("name_key")), F.lit("bank"))
+    s = materialize(
+        s.select(
+            "line_id", "report_file", "block_id", "subtotals", "totals", kind.alias("kind"),
+            year_from_marker("block_marker").alias("year"), F.when(kind != "bank", F.upper("name_key")).alias("label"),
+            parse_amount("gross_npas").alias("npas"), parse_amount("gross_advances").alias("advances"),
+        ).where("kind IS NOT NULL"),
+        "control-lines",
+    )
+    bank = F.col("kind") == "bank"
+    added = {"bank_lines": F.count_if(bank), "summed_npas": F.sum(F.when(bank, F.col("npas"))), "summed_advances": F.sum(F.when(bank, F.col("advances")))}
+    block = ["report_file", "block_id"]
+    parts = materialize(s.groupBy(*block, "subtotals", "totals").agg(*[c.alias(name) for name, c in added.items()]), "control-sums")
+
+    def sums(part: str) -> DataFrame:
+        return parts.groupBy(*block, part).agg(*[F.sum(name).alias(name) for name in added])
+
+    from_start = Window.partitionBy(*block).orderBy("totals").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    of_subtotals = s.where("kind = 'subtotal'").join(sums("subtotals"), [*block, "subtotals"])
+    of_totals = s.where("kind = 'total'").join(sums("totals").withColumns({name: F.sum(name).over(from_start) for name in added}), [*block, "totals"])
+    columns = ["line_id", "report_file", "year", "label", "npas", "advances", *added]
+    every = of_subtotals.select(*columns).unionByName(of_totals.select(*columns))
+    return every.select(
+        "line_id",
+        "report_file",
+        "year",
+        "label",
+        "bank_lines",
+        rnd("npas").alias("reported_npas"),
+        rnd("summed_npas").alias("summed_npas"),
+        rnd(F.col("npas") - F.col("summed_npas")).alias("npas_gap"),
+        rnd("advances").alias("reported_advances"),
+        rnd("summed_advances").alias("summed_advances"),
+        rnd(F.col("advances") - F.col("summed_advances")).alias("advances_gap"),
+    )

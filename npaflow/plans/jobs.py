@@ -292,6 +292,11 @@ def revised_bank_years(spark: SparkSession, root: str) -> DataFrame:
     return quality.revised_bank_years(_clean(spark, root, keep=("loaded_at",)))
 
 
+def subtotal_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Every subtotal and system total of the report beside the sum of the bank lines it covers."""
+    return quality.subtotal_reconciliation(_lines(spark, root))
+
+
 def report_quality_summary(spark: SparkSession, root: str) -> DataFrame:
     return quality.report_quality_summary(cleaning.annotate_report(_lines(spark, root)))
 

@@ -50,12 +50,13 @@ def _stored_schema(df: DataFrame) -> T.StructType:
 def save_panel(panel: DataFrame, root: str, partition_by: str = "year") -> DataFrame:
     """Store ``panel`` as the new version of the table at ``root``, partitioned by year.
 
-    Earlier versions stay on disk but are no longer part of the table. NULL
-    years get their own partition. Returns the stored table read back.
+    Rows are gathered by year first, so that a year has few files. Earlier versions
+    stay on disk but are no longer part of the table. NULL years get their own
+    partition. Returns the stored table read back.
     """
     spark = panel.sparkSession
     table = VersionedTable(spark, root, schema=_stored_schema(panel))
-    table.write(panel, partition_by=[partition_by])
+    table.write(panel.hint("rebalance", partition_by), partition_by=[partition_by])
     return read_saved_panel(spark, root, panel.columns, schema=_stored_schema(panel))
 
 

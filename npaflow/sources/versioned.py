@@ -13,7 +13,11 @@ Slots let one table hold several independently replaced parts:
   is re-run after a failure commits again under the same slot and replaces its
   earlier attempt instead of adding to it.
 
-Nothing is ever removed, so a reader holding an older version keeps working.
+Several slots can also be committed together, by one record file: readers then see all
+of them change at once, and a run that stops halfway changes none.
+
+Versions are numbered, so that the latest one doesn't depend on any clock. Nothing is
+ever removed, so a reader holding an older version keeps working.
 """
 
 from __future__ import annotations
@@ -39,11 +43,6 @@ _COMMIT_SCHEMA = T.StructType(
 CURRENT = "current"
 
 
-def _new_version() -> str:
-    now = _dt.datetime.now(_dt.timezone.utc)
-    return now.strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:12]
-
-
 class VersionedTable:
     """A folder of committed versions, readable as one DataFrame."""
 
@@ -66,36 +65,50 @@ class VersionedTable:
         configure: Callable[[DataFrameWriter], DataFrameWriter] | None = None,
     ) -> str:
         """Write ``df`` as a new version of ``slot`` and commit it; returns the data path."""
-        version = _new_version()
-        path = posixpath.join(self.root, "data", slot, version)
+        path = self.stage(df, slot, partition_by, configure)
+        self.commit({slot: path})
+        return path
+
+    def stage(
+        self,
+        df: DataFrame,
+        slot: str = CURRENT,
+        partition_by: list[str] | None = None,
+        configure: Callable[[DataFrameWriter], DataFrameWriter] | None = None,
+    ) -> str:
+        """Write ``df`` for ``slot`` without committing it: readers don't see it yet. Returns the data path."""
+        path = posixpath.join(self.root, "data", slot, uuid.uuid4().hex)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         if configure is not None:
             writer = configure(writer)
         writer.format(self.fmt).save(path)
-        record = self.spark.createDataFrame(
-            [(slot, version, path, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))],
-            _COMMIT_SCHEMA,
-        )
-        record.coalesce(1).write.mode("append").parquet(self.commits_path)
         return path
 
-    def latest_paths(self) -> dict[str, str]:
-        """Latest committed data path of every slot (a small metadata read)."""
+    def commit(self, paths: dict[str, str]) -> None:
+        """Make staged data the latest version of its slots, all at once."""
+        numbers = [v for v, _ in self._latest().values()]
+        last = max((int(v[1:].split("-")[0]) for v in numbers if v.startswith("v")), default=0)
+        version = f"v{last + 1:012d}-{uuid.uuid4().hex[:12]}"
+        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        records = self.spark.createDataFrame([(slot, version, path, now) for slot, path in paths.items()], _COMMIT_SCHEMA)
+        records.coalesce(1).write.mode("append").parquet(self.commits_path)
+
+    def _latest(self) -> dict[str, tuple[str, str]]:
+        """Latest version and data path of every slot (a small metadata read)."""
         try:
             commits = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.commits_path)
-            rows = (
-                commits.groupBy("slot")
-                .agg(F.max(F.struct("version", "path")).alias("v"))
-                .select("slot", F.col("v.path").alias("path"))
-                .collect()
-            )
+            rows = commits.groupBy("slot").agg(F.max(F.struct("version", "path")).alias("v")).select("slot", "v.*").collect()
         except Exception as exc:  # no commit yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return {}
             raise
-        return {r["slot"]: r["path"] for r in rows}
+        return {r["slot"]: (r["version"], r["path"]) for r in rows}
+
+    def latest_paths(self) -> dict[str, str]:
+        """Latest committed data path of every slot."""
+        return {slot: path for slot, (_, path) in self._latest().items()}
 
     def exists(self) -> bool:
         return bool(self.latest_paths())
