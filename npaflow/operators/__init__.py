@@ -22,6 +22,7 @@ from npaflow.operators.metrics import (
     exact_median,
     explain_anomalies,
     growth_divergence,
+    npa_majority_holders,
     ratio_deltas,
     segment_weighted_ratio,
     segment_yoy,
@@ -43,6 +44,7 @@ from npaflow.operators.quality import (
     report_quality_summary,
     revised_bank_years,
     segment_disagreement,
+    similar_bank_names,
     subtotal_reconciliation,
     undated_lines,
     unparsed_cells,
@@ -58,6 +60,7 @@ __all__ = [
     "delta_stats", "dispersion", "dispersion_approx", "document_structure", "drop_summary_rows",
     "duplicate_bank_years", "exact_median", "explain_anomalies", "fill_year", "growth_divergence",
     "index_rows", "keep_first_filing", "latest_filings", "merge_filings", "name_variants", "normalize_names",
+    "npa_majority_holders", "similar_bank_names",
     "panel_year_gaps", "parse_numbers", "previous_in_order", "ratio_consistency", "ratio_deltas",
     "report_quality_summary", "revised_bank_years", "segment_disagreement", "segment_weighted_ratio",
     "segment_yoy", "share_vs_exposure", "skew_summary", "spike_explanations", "spread_trend",

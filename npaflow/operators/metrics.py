@@ -10,7 +10,7 @@ Design notes for large panels:
 * grouped results use hash aggregates, which Spark combines on the map side,
   so a hot segment-year or bank costs one partial row per task in the shuffle;
 * per-bank order (previous row) goes through ``previous_in_order``, which
-  splits each bank by year;
+  cuts the order of all rows into slices;
 * the segment series (one row per year and segment) is joined back with a
   plain equi-join; adaptive execution broadcasts it when it is small;
 * global statistics are scalar subqueries, evaluated once and inlined;
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from npaflow.functions.rounding import round_half_away as rnd
 from npaflow.functions.stats import sigma
 from npaflow.operators.sequence import previous_in_order
-from npaflow.schema import PANEL_TIE_BREAK, REPORT_TIE_BREAK
+from npaflow.schema import PANEL_TIE_BREAK
 from npaflow.session import materialize
 
 YEAR, SEG, BANK, NPA, ADV, RATIO = "year", "bank_type", "banks", "gross_npas", "gross_advances", "npa_ratio"
@@ -81,12 +81,6 @@ def segment_yoy(panel: DataFrame) -> DataFrame:
     return s.select(YEAR, SEG, rnd("w").alias("segment_weighted_npa_ratio"), rnd("w_change").alias("segment_yoy_basis_point_change"))
 
 
-def _unique_by(tie_break: Sequence[str]) -> bool:
-    # Cleaned report rows are ordered by their line id, which no two rows share;
-    # panel rows may repeat exactly.
-    return tuple(tie_break) == tuple(REPORT_TIE_BREAK)
-
-
 def yoy_change(panel: DataFrame, tie_break: Sequence[str] = PANEL_TIE_BREAK) -> DataFrame:
     """Each bank's change in ratio from its previous row beside its segment's change
     in weighted ratio.
@@ -102,7 +96,7 @@ def yoy_change(panel: DataFrame, tie_break: Sequence[str] = PANEL_TIE_BREAK) ->
     # A NULL segment (possible when segments come from subtotal lines) is a group too.
     same = (F.col(YEAR) == F.col("_y")) & F.col(SEG).eqNullSafe(F.col("_t"))
     kept = panel.join(seg, same, "left_semi")
-    lagged = previous_in_order(kept, [RATIO], tie_break=tie_break, unique_rows=_unique_by(tie_break), split_groups=True)
+    lagged = previous_in_order(kept, [RATIO], tie_break=tie_break)
     return lagged.join(seg, same).select(
         YEAR,
         SEG,
@@ -148,11 +142,10 @@ def growth_divergence(panel: DataFrame, min_span: int = 2) -> DataFrame:
     Columns: banks, bank_type, total_years, total_advances_growth_pct,
     total_npa_growth_pct, credit_risk_divergence_vector.
     """
-    per_year = (
-        panel.where(F.col(YEAR).isNotNull())
-        .groupBy(BANK, YEAR)
-        .agg(F.max(NPA).alias("n"), F.max(ADV).alias("a"), F.max(SEG).alias("t"))
-    )
+    # Text in an aggregate forces a sort of its input, so all rows are first combined by
+    # hash, with the text among the keys; few rows are left for the second step.
+    per_type = panel.where(F.col(YEAR).isNotNull()).groupBy(BANK, YEAR, SEG).agg(F.max(NPA).alias("n"), F.max(ADV).alias("a"))
+    per_year = per_type.groupBy(BANK, YEAR).agg(F.max("n").alias("n"), F.max("a").alias("a"), F.max(SEG).alias("t"))
     per_bank = per_year.groupBy(BANK).agg(
         F.min(YEAR).alias("start"),
         F.max(YEAR).alias("end"),
@@ -348,6 +341,51 @@ def top_n_concentration(panel: DataFrame, n: int = 5, tie_break: Sequence[str] =
     )
 
 
+def npa_majority_holders(panel: DataFrame, share: float = 0.5, tie_break: Sequence[str] = (SEG, ADV, RATIO)) -> DataFrame:
+    """Per year, the fewest largest NPA holders that together hold ``share`` of the system's NPAs.
+
+    Ranks, totals and ties are those of ``top_n_concentration``, without an end to
+    the ranks. A sum that falls short by a billionth of the total counts as reaching
+    the share. Years without a positive total give no rows.
+
+    No task ranks a whole year: rows are cut into slices of the full order, and the sums
+    of the slices before tell where each one starts. Slices past the share aren't ranked.
+
+    Columns: as top_n_concentration.
+    """
+    order = [F.col(NPA).desc_nulls_last(), F.col(BANK).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in tie_break]
+    # The row's own number keeps equal rows apart, so that many copies don't form one slice.
+    rows = panel.where(F.col(YEAR).isNotNull()).withColumn("_row", F.monotonically_increasing_id())
+    order.append(F.col("_row").asc())
+    rows = materialize(rows.repartitionByRange(F.col(YEAR).asc(), *order).withColumn("_slice", F.spark_partition_id()), "ranked-slices")
+    slices = rows.groupBy(YEAR, "_slice").agg(F.count("*").alias("_n"), F.coalesce(F.sum(NPA), F.lit(0.0)).alias("_sum"))
+    year = Window.partitionBy(YEAR)
+    before = year.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.withColumns(
+        {
+            "_rank_before": F.coalesce(F.sum("_n").over(before), F.lit(0)),
+            "_sum_before": F.coalesce(F.sum("_sum").over(before), F.lit(0.0)),
+            "_total": F.sum("_sum").over(year),
+        }
+    ).drop("_n", "_sum")
+    unreached = F.col("_sum_before") < (share - 1e-9) * F.col("_total")
+    slices = materialize(slices.where((F.col("_total") > 0) & unreached), "slice-sums")
+    ranked = rows.join(slices, [YEAR, "_slice"])
+    w = Window.partitionBy(YEAR, "_slice").orderBy(*order)
+    held = F.coalesce(F.sum(NPA).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)), F.lit(0.0))
+    ranked = ranked.withColumns({"_rank": F.row_number().over(w) + F.col("_rank_before"), "_held": held + F.col("_sum_before")})
+    ranked = ranked.withColumn("_sum_before", F.col("_held") - F.coalesce(F.col(NPA), F.lit(0.0)))
+    return ranked.where(unreached).select(
+        YEAR,
+        F.col("_rank").cast("int").alias("risk_rank"),
+        BANK,
+        SEG,
+        NPA,
+        rnd(F.col(NPA) / F.col("_total") * 100).alias("individual_share_of_system_npa"),
+        rnd(F.col("_held") / F.col("_total") * 100).alias("cumulative_top_n_concentration_pct"),
+    )
+
+
 def _latest_type() -> Column:
     # The segment in the bank's latest year; the greatest label if several.
     return F.max_by(F.col(SEG), F.struct(F.col(YEAR), F.col(SEG)))
@@ -399,7 +437,7 @@ def ratio_deltas(panel: DataFrame, tie_break: Sequence[str] = PANEL_TIE_BREAK, e
     Columns: year, bank_type, banks, npa_ratio, previous_npa_ratio, delta, plus
     the input's other columns and ``previous_<extra>``.
     """
-    lagged = previous_in_order(panel, [RATIO, *extra], tie_break=tie_break, unique_rows=_unique_by(tie_break), split_groups=True)
+    lagged = previous_in_order(panel, [RATIO, *extra], tie_break=tie_break)
     return lagged.withColumn("delta", F.col(RATIO) - F.col("previous_npa_ratio"))
 
 

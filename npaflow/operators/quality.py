@@ -10,7 +10,7 @@ whose own totals disagree with their lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from npaflow.functions.names import match_key, name_key
@@ -42,6 +42,59 @@ def name_variants(panel: DataFrame) -> DataFrame:
     return g.where(F.col("variant_count") >= 2).select("match_key", "variants", "variant_count", "rows")
 
 
+# Up to this length, names are matched by what is left when letters are taken out; the
+# number of such remainders grows with the square of the length.
+SHORT_NAME = 64
+
+
+def _remainders(name: str) -> Column:
+    """Hashes of a text and of all that is left of it without any one or two characters."""
+    without = "concat(left({0}, {1} - 1), substr({0}, {1} + 1))"
+    one = without.format(name, "i")
+    two = f"transform(sequence(i, length({name})), j -> IF(j < length({name}), {without.format(one, 'j')}, {one}))"
+    every = f"flatten(transform(sequence(1, length({name})), i -> {two}))"
+    return F.expr(f"transform(array_distinct(concat(array({name}), IF(length({name}) > 0, {every}, array()))), r -> xxhash64(r))")
+
+
+def _thirds(name: str, own: bool) -> Column:
+    """Hashes of the thirds of a text, or (not ``own``) of all pieces that may stand for a third of one up to two characters shorter."""
+    piece = f"xxhash64(n, k, substr({name}, 1 + k * (n div 3) + shift, n div 3))"
+    lengths, shifts = (f"array(length({name}))", "array(0)") if own else (f"sequence(length({name}) - 2, length({name}))", "sequence(-2, 2)")
+    return F.expr(f"array_distinct(flatten(flatten(transform({lengths}, n -> transform(sequence(0, 2), k -> transform({shifts}, shift -> {piece}))))))")
+
+
+def similar_bank_names(panel: DataFrame) -> DataFrame:
+    """Pairs of names that differ by at most two characters put in, left out or replaced.
+
+    Case doesn't count. ``shared_years`` counts the years in which both names have rows;
+    0 suggests one bank under two spellings.
+
+    Two such names are equal once up to two characters are taken out of each, so
+    only names that share such a remainder are compared. Of names too long for that, one
+    third stands unchanged in the other name, moved by at most two characters.
+
+    Columns: banks, similar_banks, edit_distance, shared_years.
+    """
+    years = F.array_compact(F.collect_set("year"))
+    names = materialize(panel.where(F.col("banks").isNotNull()).groupBy("banks").agg(years.alias("years")).withColumn("low", F.lower("banks")), "names")
+    short, long = names.where(F.length("low") <= SHORT_NAME), names.where(F.length("low") > SHORT_NAME - 2)
+
+    def meet(a: DataFrame, b: DataFrame) -> DataFrame:
+        a, b = a.toDF("banks", "key"), b.toDF("similar_banks", "key")
+        return a.join(b, "key").select("banks", "similar_banks")
+
+    remainders = short.select("banks", F.explode(_remainders("low")).alias("key"))
+    thirds, places = (long.select("banks", F.explode(_thirds("low", own)).alias("key")) for own in (True, False))
+    pairs = meet(remainders, remainders).where("banks < similar_banks").union(
+        meet(thirds, places).where("banks != similar_banks").select(F.least("banks", "similar_banks"), F.greatest("banks", "similar_banks"))
+    ).distinct()
+    other = names.select(F.col("banks").alias("similar_banks"), F.col("years").alias("other_years"), F.col("low").alias("other_low"))
+    distance = F.levenshtein("low", "other_low", 2)
+    return pairs.join(names, "banks").join(other, "similar_banks").withColumn("edit_distance", distance).where("edit_distance >= 0").select(
+        "banks", "similar_banks", "edit_distance", F.size(F.array_intersect("years", "other_years")).cast("bigint").alias("shared_years")
+    )
+
+
 def duplicate_bank_years(panel: DataFrame) -> DataFrame:
     """Bank-years with more than one row, and whether the copies disagree.
 

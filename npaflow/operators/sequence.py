@@ -5,32 +5,13 @@ rows are ordered by period, then by tie-break columns (ascending, NULLs
 first). A single ``Window.partitionBy(entity)`` would send all of a large
 entity's rows to one task. Instead:
 
-1. rows are windowed per (entity, period): each row gets the previous row of
-   its own period, and the first row of a period is marked;
-2. the last row of every (entity, period) is found by an aggregate, combined
-   on the map side before its (small) shuffle;
-3. a window over that summary, one row per entity and period, gives each
-   period the last row of the period before, joined back on the same keys.
-
-Exact copies of a row are collapsed first: rows are counted per distinct row
-(map-side combined, so a row repeated millions of times costs one row per
-map task in the shuffle), the windows run over distinct rows, and the copies
-are expanded again. The first copy takes the previous distinct row's values,
-the others take their own (the previous row of a copy is an identical copy).
-A row with more than ``chunk_rows`` copies is expanded in chunks spread over
-tasks by hash, so no task generates more than ``chunk_rows`` copies of it.
-Inputs whose rows are unique (ordered by a line id) skip the collapse.
-
-With ``split_groups=True`` a single (entity, period) holding very many
-distinct rows is spread over tasks too: the rows are range-partitioned on the
-full sort order, so every partition holds a contiguous, bounded slice of it,
-and the partition index becomes a third key (a bucket) in steps 1-3. The
-sliced rows are written once to the shared folder, since range bounds are
-sampled and must not differ between the branches that read them. The
-summary then has one row per (entity, period, bucket), and a slice of a hot
-group takes its previous row from the bucket before. This costs a sampling
-pass, one more shuffle and one write of the rows, so it is worth it only where one
-entity-period can outgrow a task.
+1. rows are range-partitioned on the full order, with a number of their own as the last
+   key, so that even exact copies spread over partitions. Each partition is a
+   contiguous slice of that order. Slices are written once to the shared folder, since
+   range bounds are sampled and must not differ between the steps that read them;
+2. a window within each slice gives every row the one before it;
+3. only the first row of an entity in a slice may have its previous row in the slice
+   before. That row is the slice's last one, so one row per slice is carried over.
 """
 
 from __future__ import annotations
@@ -42,15 +23,8 @@ from pyspark.sql import functions as F
 
 from npaflow.session import materialize
 
-_NULL = "_period_is_null"
-_KEY = "_period_key"
-_COPIES = "_copies"
-_CHUNK = "_chunk"
-_COPY = "_copy"
-_BUCKET = "_slice"
-
-# Most copies of one row that a single task expands.
-DEFAULT_CHUNK_ROWS = 1 << 16
+_ROW = "_row"
+_SLICE = "_slice"
 
 
 def previous_in_order(
@@ -60,88 +34,31 @@ def previous_in_order(
     period: str = "year",
     tie_break: Sequence[str] = (),
     prefix: str = "previous_",
-    unique_rows: bool = False,
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
-    split_groups: bool = False,
 ) -> DataFrame:
     """Add ``prefix + v`` for every ``v`` in ``values``: the value on the previous
     row of the same entity, ordering by ``period`` then ``tie_break`` ascending
     with NULLs first. The first row of an entity gets NULL; gaps in the period
-    are not filled.
+    are not filled. Rows with a NULL entity are one entity's.
 
     Rows that tie on ``period`` and ``tie_break`` are further ordered by their
-    remaining columns. ``unique_rows=True`` declares that no two rows are equal
-    (for example when ``tie_break`` holds a line id) and skips the collapse of
-    exact copies. ``split_groups=True`` also splits a single entity-period
-    over tasks (see the module notes).
+    remaining columns.
     """
-    if unique_rows:
-        return _previous_distinct(df, list(values), entity, period, list(tie_break), prefix, split_groups)
-    if chunk_rows < 1:
-        raise ValueError("chunk_rows must be positive")
-    cols = df.columns
-    order = list(tie_break) + [c for c in cols if c not in (entity, period, *tie_break)]
-    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES))
-    lagged = _previous_distinct(distinct, list(values), entity, period, order, prefix, split_groups)
-    # Copies 1..min(n, chunk_rows) expand where their distinct row is; the
-    # first one carries the previous distinct row's values.
-    head = lagged.withColumn(_COPY, F.explode(F.sequence(F.lit(1), F.least(F.col(_COPIES), F.lit(chunk_rows)).cast("int"))))
-    head = head.withColumns(
-        {prefix + v: F.when(F.col(_COPY) == 1, F.col(prefix + v)).otherwise(F.col(v)) for v in values}
-    ).select(*cols, *[prefix + v for v in values])
-    # Further copies come in chunks of at most chunk_rows, hashed over tasks.
-    n_chunks = F.ceil(F.col(_COPIES) / F.lit(chunk_rows)).cast("int")
-    tail = (
-        distinct.where(F.col(_COPIES) > chunk_rows)
-        .withColumn(_CHUNK, F.explode(F.sequence(F.lit(1), n_chunks - 1)))
-        .repartition(*cols, _CHUNK)
-    )
-    size = F.least(F.lit(chunk_rows), F.col(_COPIES) - F.col(_CHUNK) * chunk_rows).cast("int")
-    tail = tail.withColumn(_COPY, F.explode(F.sequence(F.lit(1), size))).select(
-        *cols, *[F.col(v).alias(prefix + v) for v in values]
-    )
-    return head.unionByName(tail)
+    rest = [c for c in df.columns if c not in (entity, period, *tie_break)]
+    order = [F.col(c).asc_nulls_first() for c in (period, *tie_break, *rest, _ROW)]
+    rows = df.withColumn(_ROW, F.monotonically_increasing_id())
+    rows = rows.repartitionByRange(F.col(entity).asc_nulls_first(), *order).withColumn(_SLICE, F.spark_partition_id())
+    rows = materialize(rows, "slices")
 
+    by_entity = Window.partitionBy(_SLICE, entity).orderBy(*order)
+    found = rows.withColumns({"_first": F.row_number().over(by_entity) == 1, **{prefix + v: F.lag(v).over(by_entity) for v in values}})
 
-def _previous_distinct(
-    df: DataFrame,
-    values: list[str],
-    entity: str,
-    period: str,
-    tie_break: list[str],
-    prefix: str,
-    split_groups: bool = False,
-) -> DataFrame:
-    d = df.withColumns(
-        {_NULL: F.col(period).isNull(), _KEY: F.coalesce(F.col(period), F.lit(0).cast(df.schema[period].dataType))}
-    )
-    keys = [entity, _NULL, _KEY]
-    within = [F.col(c).asc_nulls_first() for c in tie_break]
-    if split_groups:
-        # Contiguous slices of the full order; the partition index orders them.
-        # Range bounds come from a random sample, so the slices are written
-        # once and read back: every branch below must see the same slices.
-        order = [F.col(entity).asc_nulls_first(), F.col(_NULL).desc(), F.col(_KEY).asc(), *within]
-        d = materialize(d.repartitionByRange(*order).withColumn(_BUCKET, F.spark_partition_id()), "slices")
-        keys.append(_BUCKET)
-    inner = Window.partitionBy(*keys).orderBy(*within or [F.lit(0)])
-    d = d.withColumn("_rn", F.row_number().over(inner))
-    d = d.withColumns({f"_lag_{v}": F.lag(v).over(inner) for v in values})
-    # The last row of each (entity, period) is an aggregate that Catalyst
-    # computes with map-side partial aggregation from a narrow scan.
-    last_struct = F.struct(*[F.col(v).alias(v) for v in values])
-    if tie_break:
-        last_row = F.max_by(last_struct, F.struct(*[F.col(c) for c in tie_break]))
-    else:
-        last_row = F.max(last_struct)
-    groups = d.groupBy(*keys).agg(last_row.alias("_last"))
-    across = Window.partitionBy(entity).orderBy(F.col(_NULL).desc(), F.col(_KEY).asc(), *[F.col(k) for k in keys[3:]])
-    groups = groups.withColumn("_carry", F.lag("_last").over(across)).drop("_last")
-    out = d.join(groups, keys, "left")
-    out = out.withColumns(
-        {
-            prefix + v: F.when(F.col("_rn") == 1, F.col(f"_carry.{v}")).otherwise(F.col(f"_lag_{v}"))
-            for v in values
-        }
+    # A NULL sorts below all values in a struct too, so the greatest one is the slice's last row.
+    last = F.max_by(F.struct(F.col(entity).alias("entity"), *[F.col(v).alias(f"v{k}") for k, v in enumerate(values)]), F.struct(entity, period, *tie_break, *rest, _ROW))
+    # One row per slice: this window orders slices, never rows.
+    before = rows.groupBy(_SLICE).agg(last.alias("_last")).select(_SLICE, F.lag("_last").over(Window.orderBy(_SLICE)).alias("_before"))
+    # There are no more slices than shuffle partitions, whatever the number of rows.
+    found = found.join(F.broadcast(before), _SLICE)
+    carried = F.col("_first") & F.col("_before").isNotNull() & F.col("_before.entity").eqNullSafe(F.col(entity))
+    return found.select(
+        *df.columns, *[F.when(carried, F.col(f"_before.v{k}")).otherwise(F.col(prefix + v)).alias(prefix + v) for k, v in enumerate(values)]
     )
-    return out.drop(_NULL, _KEY, _BUCKET, "_rn", "_carry", *[f"_lag_{v}" for v in values])

@@ -173,6 +173,11 @@ def top_n_concentration(spark: SparkSession, root: str) -> DataFrame:
     return metrics.top_n_concentration(_panel(spark, root))
 
 
+def npa_majority_holders(spark: SparkSession, root: str) -> DataFrame:
+    """Per year, the fewest largest NPA holders that together hold half of the system's NPAs."""
+    return metrics.npa_majority_holders(_panel(spark, root))
+
+
 def volatility(spark: SparkSession, root: str) -> DataFrame:
     return metrics.volatility(_panel(spark, root))
 
@@ -257,6 +262,11 @@ def name_variants(spark: SparkSession, root: str) -> DataFrame:
     return quality.name_variants(_panel(spark, root))
 
 
+def similar_bank_names(spark: SparkSession, root: str) -> DataFrame:
+    """Names of the panel that differ by one or two characters, such as typing errors."""
+    return quality.similar_bank_names(_panel(spark, root))
+
+
 def duplicate_bank_years(spark: SparkSession, root: str) -> DataFrame:
     return quality.duplicate_bank_years(_panel(spark, root))
 

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from npaflow.operators import cleaning, metrics
 from npaflow.operators.roles import PanelRoles
 from npaflow.plans.tables import PANEL, REPORT_LINES, output_path, read_table
-from npaflow.schema import CLEAN_COLUMNS, REPORT_TIE_BREAK
+from npaflow.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, REPORT_TIE_BREAK
 from npaflow.sources.report import file_offsets
 from npaflow.sources.versioned import VersionedTable
 
@@ -105,7 +105,7 @@ def store_risk_report(lines: DataFrame, target: str, segments: str = "rules") ->
     tables = VersionedTable(lines.sparkSession, target)
     clean = cleaning.clean_report(lines, segments=segments).select(*CLEAN_COLUMNS)
     staged = {"panel": tables.stage(clean.hint("rebalance", "year"), "panel", partition_by=["year"])}
-    panel = lines.sparkSession.read.schema(clean.schema).parquet(staged["panel"])
+    panel = lines.sparkSession.read.schema(CLEAN_SCHEMA).parquet(staged["panel"])
     for name, result in risk_metrics(panel, tie_break=REPORT_TIE_BREAK).items():
         staged[name] = tables.stage(result, name)
     tables.commit(staged)
@@ -115,7 +115,8 @@ def store_risk_report(lines: DataFrame, target: str, segments: str = "rules") ->
 def read_risk_report(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     """The tables that the latest complete run stored at ``target``, all of the same run."""
     paths = VersionedTable(spark, target).latest_paths()
-    return {name: spark.read.parquet(paths[name]) for name in ("panel", *RISK_METRICS)}
+    panel = spark.read.schema(CLEAN_SCHEMA).parquet(paths["panel"])
+    return {"panel": panel, **{name: spark.read.parquet(paths[name]) for name in RISK_METRICS}}
 
 
 def run_risk_report(lines: DataFrame, target: str, segments: str = "rules") -> DataFrame:

@@ -36,7 +36,8 @@ PANEL_SCHEMA = T.StructType(
 PANEL_COLUMNS = [f.name for f in PANEL_SCHEMA.fields]
 
 # The panel produced by cleaning a report, with lineage columns in front.
-CLEAN_COLUMNS = ["line_id", "report_file"] + PANEL_COLUMNS
+CLEAN_SCHEMA = T.StructType([REPORT_SCHEMA["line_id"], REPORT_SCHEMA["report_file"], *PANEL_SCHEMA.fields])
+CLEAN_COLUMNS = [f.name for f in CLEAN_SCHEMA.fields]
 
 # Cells of a panel export read back as text.
 EXPORT_CELLS_SCHEMA = T.StructType(

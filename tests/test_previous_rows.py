@@ -1,5 +1,5 @@
 """Previous-row values equal a brute-force walk of each entity's sorted rows,
-with exact copies, NULL periods and NULL values, at any chunk size."""
+with exact copies, NULL periods and NULL values."""
 
 import math
 
@@ -47,34 +47,29 @@ def _norm(rows):
 @given(
     base=st.lists(ROWS, min_size=1, max_size=12),
     copies=st.lists(st.integers(1, 9), min_size=12, max_size=12),
-    chunk=st.integers(1, 4),
-    split=st.booleans(),
 )
-def test_matches_brute_force(spark, base, copies, chunk, split):
+def test_matches_brute_force(spark, base, copies):
     rows = [r for r, k in zip(base, copies) for _ in range(k)]
     df = spark.createDataFrame(rows, SCHEMA)
-    got = previous_in_order(
-        df, ["npa_ratio"], tie_break=["bank_type", "npa_ratio"], chunk_rows=chunk, split_groups=split
-    )
+    got = previous_in_order(df, ["npa_ratio"], tie_break=["bank_type", "npa_ratio"])
     assert got.columns == ["banks", "year", "bank_type", "npa_ratio", "previous_npa_ratio"]
     assert _norm([tuple(r) for r in got.collect()]) == _norm(_brute(rows))
 
 
 def test_many_copies_of_one_row(spark):
-    # One bank-year repeated far more often than a chunk: every copy comes back,
-    # and only the first takes the earlier year's value.
+    # Every copy comes back, and only the first takes the earlier year's value.
     rows = [("a", 2019, "P", 1.0)] + [("a", 2020, "P", 3.0)] * 1000 + [("b", 2020, "Q", 2.0)]
     df = spark.createDataFrame(rows, SCHEMA)
-    got = previous_in_order(df, ["npa_ratio"], tie_break=["bank_type", "npa_ratio"], chunk_rows=64)
+    got = previous_in_order(df, ["npa_ratio"], tie_break=["bank_type", "npa_ratio"])
     counts = {tuple(r[0:2]): r[2] for r in got.groupBy("banks", "previous_npa_ratio").count().collect()}
     assert got.count() == 1002
     assert counts == {("a", None): 1, ("a", 1.0): 1, ("a", 3.0): 999, ("b", None): 1}
 
 
-def test_unique_rows_skip_collapse(spark):
+def test_line_numbers_break_ties(spark):
     rows = [("a", 2019, "P", 1.0, 1), ("a", 2019, "P", 1.0, 2), ("a", 2020, "P", 4.0, 3)]
     df = spark.createDataFrame(rows, SCHEMA + ", line_id int")
-    got = previous_in_order(df, ["npa_ratio"], tie_break=["line_id"], unique_rows=True)
+    got = previous_in_order(df, ["npa_ratio"], tie_break=["line_id"])
     assert sorted((r.line_id, r.previous_npa_ratio) for r in got.collect()) == [(1, None), (2, 1.0), (3, 1.0)]
 
 
@@ -83,6 +78,7 @@ def test_one_large_bank_year_split_over_tasks(spark):
     # must still chain each row to the one before it, across slice edges.
     rows = [("a", 2019, "P", float(i)) for i in range(3)]
     rows += [("a", 2020, "P", float(i)) for i in range(4000)]
+    rows += [("a", 2020, "P", 7.0)] * 3000  # copies spread over slices as well
     rows += [("a", 2021, None, None), ("b", 2020, "Q", 2.0), (None, 2020, "Q", 5.0), (None, 2020, "Q", 6.0)]
     df = spark.createDataFrame(rows, SCHEMA).repartition(8)
     # Keep all range partitions, so the large bank-year really spans several.
@@ -90,12 +86,8 @@ def test_one_large_bank_year_split_over_tasks(spark):
     before = spark.conf.get(key)
     spark.conf.set(key, "false")
     try:
-        got = previous_in_order(df, ["npa_ratio"], tie_break=["bank_type", "npa_ratio"], split_groups=True)
+        got = previous_in_order(df, ["npa_ratio"], tie_break=["bank_type", "npa_ratio"])
         assert _norm([tuple(r) for r in got.collect()]) == _norm(_brute(rows))
-        sliced = previous_in_order(
-            df, ["npa_ratio"], tie_break=["bank_type", "npa_ratio"], unique_rows=True, split_groups=True
-        )
-        assert _norm([tuple(r) for r in sliced.collect()]) == _norm(_brute(rows))
         ranged = df.repartitionByRange("banks", "year", "bank_type", "npa_ratio")
         spans = ranged.where("banks = 'a' and year = 2020").select(F.spark_partition_id()).distinct().count()
         assert spans > 1

@@ -58,6 +58,9 @@ CASES = {
     "concentration_trend": ("concentration_trend", {}),
     "name_variants": ("name_variants", {}),
     "duplicate_bank_years": ("duplicate_bank_years", {}),
+    "npa_majority_holders": ("npa_majority_holders", {}),
+    "similar_bank_names": ("similar_bank_names", {}),
+    "subtotal_reconciliation": ("subtotal_reconciliation", {}),
     "ratio_consistency": ("ratio_consistency", {}),
     "panel_year_gaps": ("panel_year_gaps", {}),
     "segment_drivers": ("segment_drivers", {}),
