@@ -40,7 +40,7 @@ def _letters() -> np.ndarray:
 def ngram_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of all n-grams of all texts in a row, and each text's number of them.
 
-    A text without letters has none.
+    A text without letters has none. Behind its end, a text goes on with spaces.
     """
     codes = _letters()[np.frombuffer((" ".join(texts) + " ").encode("utf-32-le"), np.uint32)]
     ends = np.cumsum(np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts)))
@@ -48,10 +48,12 @@ def ngram_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     keep[1:] |= keep[:-1]  # one space after each word
     kept = np.concatenate([[0], np.cumsum(keep)])[ends]
     codes = codes[keep].astype(np.uint32)
-    # Neighbouring texts are parted by a space, so only n-grams over two words' edge mix them.
     grams, key = [], np.zeros(len(codes), np.uint32)
     for n in range(1, LONGEST + 1):
-        key = key * np.uint32(0x01000193) ^ np.concatenate([codes[n - 1 :], np.full(min(n - 1, len(codes)), 32, np.uint32)])
+        ahead = np.concatenate([codes[n - 1 :], np.full(min(n - 1, len(codes)), 32, np.uint32)])
+        for k in range(1, n):
+            ahead[kept[kept >= k] - k] = 32
+        key = key * np.uint32(0x01000193) ^ ahead
         mixed = (key ^ (key >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
         grams.append((mixed ^ np.uint32(n)) >> np.uint32(16))
     return np.stack(grams, axis=1).reshape(-1).astype(np.int64) % BUCKETS, np.diff(kept, prepend=0) * LONGEST
@@ -101,7 +103,8 @@ def score_languages(texts: list[str], model: LanguageModel) -> tuple[np.ndarray,
     filled = np.flatnonzero(sizes)
     if len(filled) and model.names:
         starts = (np.cumsum(sizes) - sizes)[filled]
-        sums = np.add.reduceat(model.log_probability[buckets], starts, axis=0, dtype=np.float64)
+        # One language at a time, so that memory doesn't grow with their number.
+        sums = np.stack([np.add.reduceat(column[buckets], starts, dtype=np.float64) for column in model.log_probability.T], axis=1)
         sums -= sums.max(axis=1, keepdims=True)
         best[filled] = sums.argmax(axis=1)
         chance[filled] = 1 / np.exp(sums).sum(axis=1)

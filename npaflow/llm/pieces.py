@@ -26,7 +26,7 @@ from npaflow.llm.text import mix64, read_table, run_hashes, text_blocks
 
 SPACE = 0x2581  # the character that stands for a space in pieces
 LITERAL_SPACE = 0x110001  # that character itself, where a text has it; no piece holds it
-LONGEST_WORD = 64  # longer words are cut before the lattice is built
+RESCALED = 32  # sums of long words are scaled anew after so many characters
 GROWTH = 10.0  # keeps products of piece probabilities within range
 BYTE_WEIGHT = 1e-3
 
@@ -105,17 +105,20 @@ class _Lattice:
     pass takes the characters that stand at the same place of all words. The
     pieces that end with character ``r`` are ``first[r]`` to ``first[r + 1]``:
     ``piece`` (-1: byte pieces), ``length``, the character ``before`` (-1: none)
-    and ``weight``, the probability to come this way. ``reached`` sums them up.
+    and ``weight``, the probability to come this way. ``reached`` sums them up. Along a
+    long word these sums would leave the range of numbers, so they are scaled from time to
+    time; a character's own weights and sum stay in proportion.
     """
 
     def __init__(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, vocabulary: PieceVocabulary) -> None:
         n = len(codes)
-        offset = (np.arange(n) - np.repeat(starts, ends - starts)).astype(np.uint8)
+        offset = np.arange(n) - np.repeat(starts, ends - starts)
+        offset = offset.astype(np.min_scalar_type(int(offset.max(initial=0))))
         order = np.argsort(offset, kind="stable")
         self.number = np.empty(n, np.int64)
         self.number[order] = np.arange(n)
         last, keys, found, count = np.arange(n), np.zeros(n, np.uint64), [], np.zeros(n, np.int64)
-        for length in range(1, min(vocabulary.longest, int(offset.max()) + 1) + 1):
+        for length in range(1, min(vocabulary.longest, int(offset.max(initial=0)) + 1) + 1):
             # ``keys`` belong to the windows of this length; each grows by one character at its end.
             inside = offset[last] >= length - 1
             last = last[inside]
@@ -137,12 +140,17 @@ class _Lattice:
             self.piece[slot], self.length[slot] = at, length
             self.before[slot] = np.where(offset[last] >= length, self.number[last - length], -1)
         self.weight = vocabulary.weights[self.piece]
-        self.reached = np.ones(n + 1)  # the last one stands for the start of a word
+        self.reached = np.ones(n)
+        scaled = np.ones(n + 1)  # the last one stands for the start of a word
         limits = np.concatenate([[0], np.cumsum(np.bincount(offset))])
-        for low, high in zip(limits[:-1], limits[1:]):
+        for place, (low, high) in enumerate(zip(limits[:-1], limits[1:]), 1):
             ways = slice(self.first[low], self.first[high])
-            self.weight[ways] *= self.reached[self.before[ways]]
-            self.reached[low:high] = np.add.reduceat(self.weight[ways], self.first[low:high] - self.first[low])
+            self.weight[ways] *= scaled[self.before[ways]]
+            scaled[low:high] = self.reached[low:high] = np.add.reduceat(self.weight[ways], self.first[low:high] - self.first[low])
+            if place % RESCALED == 0:
+                factor = 1 / self.reached[low:high]
+                for back in range(min(vocabulary.longest, place)):
+                    scaled[self.number[order[low:high] - back]] *= factor
 
     def draw(self, number: np.ndarray, chance: np.ndarray) -> np.ndarray:
         """For each character, one of the pieces that end with it, as ``chance`` (0 to 1) says."""
@@ -171,9 +179,7 @@ def encode(texts: list[str], seeds: np.ndarray, vocabulary: PieceVocabulary) ->
     begins = space & ~np.concatenate([[False], space[:-1]])
     begins[text_starts] = True
     words = np.flatnonzero(begins)
-    offset = np.arange(len(codes)) - np.repeat(words, np.diff(words, append=len(codes)))
-    starts = np.flatnonzero(offset % LONGEST_WORD == 0)
-    ends = np.append(starts[1:], len(codes))
+    starts, ends = words, np.append(words[1:], len(codes))
     _, example, which = np.unique(run_hashes(mix64(codes + np.uint64(1)), starts, ends), return_index=True, return_inverse=True)
     sizes = (ends - starts)[example]
     low = np.cumsum(sizes) - sizes

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from npaflow.llm.bloom import build_filter, may_hold
-from npaflow.llm.text import mix64, read_table, run_hashes, text_blocks
+from npaflow.llm.text import free_name, mix64, read_table, run_hashes, text_blocks
 from npaflow.session import materialize
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -108,10 +108,25 @@ def _outside(found: list[tuple[int, int, int]], starts: np.ndarray, ends: np.nda
     return reach[np.searchsorted([a for a, _, _ in found], ends)] <= starts
 
 
+def _words_near(text: str, at: int, forward: bool) -> list[re.Match]:
+    """The ``NEAR_WORDS`` whole words that end before ``at``, or start from there on; fewer at the text's edge."""
+    reach = 16 * NEAR_WORDS
+    while True:
+        low, high = (at, min(len(text), at + reach)) if forward else (max(0, at - reach), at)
+        found = [*_WORD.finditer(text, low, high)]
+        # A word at the far edge may go on beyond it.
+        if forward and high < len(text):
+            found = [w for w in found if w.end() < high]
+        elif not forward and low > 0:
+            found = [w for w in found if w.start() > low]
+        if len(found) >= NEAR_WORDS or (high == len(text) if forward else low == 0):
+            return found[:NEAR_WORDS] if forward else found[-NEAR_WORDS:]
+        reach *= 2
+
+
 def _around(text: str, start: int, end: int) -> tuple[int, int, int]:
     """A hash of the words around a value, and where they start and end."""
-    low, high = max(0, start - 40 * NEAR_WORDS), end + 40 * NEAR_WORDS
-    before, after = [*_WORD.finditer(text, low, start)][-NEAR_WORDS:], [*_WORD.finditer(text, end, high)][:NEAR_WORDS]
+    before, after = _words_near(text, start, False), _words_near(text, end, True)
     return _hash(" ".join(w[0] for w in before + after)), before[0].start() if before else start, after[-1].end() if after else end
 
 
@@ -261,9 +276,10 @@ def redact(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col:
             out.append(None if text is None else "".join([*parts, text[done:]]))
         return pa.array(out, pa.string())
 
-    places = found.where(F.size("spans") > 0).select(F.col(id_col).alias("found_id"), F.col("spans").alias("found_spans"))
-    joined = docs.join(places, docs[id_col] == places["found_id"], "left")
-    return joined.select(*(replaced(docs[c], "found_spans").alias(c) if c == text_col else docs[c] for c in docs.columns))
+    key, held = free_name(docs, "found_id"), free_name(docs, "found_spans")
+    places = found.where(F.size("spans") > 0).select(F.col(id_col).alias(key), F.col("spans").alias(held))
+    joined = docs.join(places, docs[id_col] == places[key], "left")
+    return joined.select(*(replaced(docs[c], held).alias(c) if c == text_col else docs[c] for c in docs.columns))
 
 
 def private_data(spark: SparkSession, folder: str) -> DataFrame:

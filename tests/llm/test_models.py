@@ -5,7 +5,7 @@ import random
 import pytest
 
 from npaflow.llm.grades import grade_documents, learn_grades
-from npaflow.llm.languages import fit_languages, identify_languages
+from npaflow.llm.languages import fit_languages, identify_languages, score_languages
 
 SYLLABLES = {"aa": ["lo", "mi", "ta", "ne"], "bb": ["sch", "ung", "ein", "zt"], "cc": ["ça", "où", "eau", "ni"]}
 
@@ -28,6 +28,15 @@ def test_languages_of_unseen_texts(spark):
     assert found[None][0] == "bb" and found[1003] == ("cc", pytest.approx(1.0))
 
 
+def test_a_text_is_scored_alike_beside_any_other(spark):
+    rng = random.Random(5)
+    model = fit_languages(spark.createDataFrame([(text(rng, x), lang) for lang, x in SYLLABLES.items() for _ in range(40)], "text string, lang string"))
+    texts = [text(rng, rng.choice(list(SYLLABLES.values())), rng.choice([1, 1, 2])) for _ in range(200)] + ["", "é", "1", "a b"]
+    rng.shuffle(texts)
+    together = list(zip(*score_languages(texts, model)))
+    assert together == [tuple(x[0] for x in score_languages([t], model)) for t in texts]
+
+
 def test_languages_without_examples_or_texts(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id bigint, text string, lang string")
     model = fit_languages(docs)

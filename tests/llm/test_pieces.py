@@ -39,6 +39,19 @@ def test_segmentations_come_as_often_as_their_probability(vocabulary):
         assert drawn[cut] / n == pytest.approx(p / total, abs=0.012)
 
 
+def test_long_words_have_no_forced_cuts(vocabulary):
+    # Far from its ends, a word of equal syllables is cut alike everywhere.
+    n, length = 3000, 450
+    ids, counts = encode(["the" * (length // 3)] * n, np.arange(n) * 7919, vocabulary)
+    ends = np.cumsum([len(vocabulary.bytes_of[i]) for i in ids]) % (length + 1)  # a space stands before each text
+    share = np.bincount(ends, minlength=length + 1) / n
+    inner = share[31:-30].reshape(-1, 3)
+    assert inner.max() < 0.97 and np.ptp(inner, axis=0).max() < 0.09
+    texts = ["的" * 10_000 + "x" * 100_000, "ab1" * 30_000]
+    ids, counts = encode(texts, np.arange(2), vocabulary)
+    assert decode(ids, counts, vocabulary) == texts
+
+
 def test_documents_are_cut_alike_in_every_run(spark):
     rows = [(1, "Some words here"), (2, "Some words here"), (2, "Some words here"), (3, None), (4, ""), (None, "x")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")

@@ -89,3 +89,19 @@ def test_names_of_any_script_and_length_next_to_any_punctuation(spark):
     found = spans_by_id(spark, rows)
     assert [found[i][0] for i in range(4)] == ["Zelmira", "王伟", "Łucja", "हिन्दी"]
     assert found[21] == ["z2@x.org", "ŁUCJA"] and found[20] == ["z3@x.org"] and not found[22]
+
+
+def test_eight_words_around_a_value_count_however_long_they_are(spark):
+    def words(i, k):
+        return " ".join(f"{i}{j}" * 60 for j in range(k))
+
+    rows = [(i, f"Zelmira {words(i, 7)} z@x.org {words(i, 7)} Łucja {words(i, 1)}") for i in range(20)]
+    rows += [(20 + i, f"Oktavia {words(i, 8)} y@x.org") for i in range(10)]
+    rows += [(i, f"note {i} by somebody for others") for i in range(40, 500)]
+    found = spans_by_id(spark, rows)
+    assert found[0] == ["Zelmira", "z@x.org", "Łucja"] and found[20] == ["y@x.org"]
+
+
+def test_redaction_of_tables_with_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "to zm@x.org", 5, "a")], "doc_id bigint, text string, found_spans int, found_id string")
+    assert redact(docs, find_private_data(docs)).collect() == [(1, "to <EMAIL>", 5, "a")]

@@ -50,3 +50,28 @@ def test_filter_holds_all_its_keys_and_few_others(spark):
     others = np.array([r[0] for r in spark.range(50_000, 90_000).selectExpr("xxhash64(id)").collect()])
     assert may_hold(table, held).all()
     assert may_hold(table, others).mean() < 0.01
+
+
+def test_listed_pages_are_blocked_in_any_form(spark):
+    listed = ["http://www.Bad.com/a/", "https://bad.com/b?x=1&y=2", "https://bad.com/b?x=1&y=2", None, "no address", "http://ok.net/en/1", "http://c.com"]
+    cases = {
+        "https://bad.com/a#top": "block",
+        "HTTP://BAD.com:80/a/index.html?utm_source=feed&ref=x": "block",
+        "https://bad.com/A": "allow",
+        "https://sub.bad.com/a": "allow",
+        "https://bad.com/b?y=2&x=1": "block",
+        "https://bad.com/b?x=1": "allow",
+        "http://example.net/en/1": "allow",
+        "http://ok.net/en/1": "block",
+        "http://c.com/?ref=1": "block",
+        "no address": "allow",
+        "bad.com/a": "allow",
+        "://": "allow",
+        "": "allow",
+    }
+    pages = spark.createDataFrame([*enumerate(cases), (99, None)], "page_id bigint, url string")
+    rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
+    blocked = spark.createDataFrame([(u,) for u in listed], "address string")
+    found = {r.page_id: (r.rule, r.verdict) for r in judge_urls(pages, rules, blocked).collect()}
+    assert {url: found[k][1] for k, url in enumerate(cases)} == cases and found[99] == (None, "allow")
+    assert found[0][0] is None and found[list(cases).index("http://ok.net/en/1")][0] == "net/"
