@@ -34,6 +34,7 @@ from npaflow.functions.rules import (
 from npaflow.operators.ordered import (
     DEFAULT_BUCKET_LINES,
     backfill_labels,
+    continue_files,
     document_structure,
     drop_helpers,
     year_from_marker,
@@ -77,6 +78,7 @@ def annotate_report(
     null_tokens=NULL_TOKENS,
     bucket_lines: int = DEFAULT_BUCKET_LINES,
     more_phrases: tuple[str, ...] = (),
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Every report line with its block, filled year, names, segments and parsed numbers.
 
@@ -84,11 +86,14 @@ def annotate_report(
     rule_bank_type, bank_type (by ``segments``: "rules" or "subtotals"),
     is_bank_line, and the parsed gross_npas_value, gross_advances_value, npa_ratio_value.
     Nothing is dropped; the raw cells are kept. ``more_phrases`` mark further lines as
-    no bank lines, besides the default ones: plain text in any case.
+    no bank lines, besides the default ones: plain text in any case. ``earlier`` has the
+    ``file_states`` of files whose first lines came before ``lines``.
     """
     if segments not in ("rules", "subtotals", "both"):
         raise ValueError("segments must be 'rules', 'subtotals' or 'both'")
     s = document_structure(lines, bucket_lines=bucket_lines)
+    if earlier is not None:
+        s = continue_files(s, earlier)
     s = normalize_names(s)
     if segments in ("subtotals", "both"):
         labels = SUBTOTAL_LABELS if subtotals is None else subtotals
@@ -134,8 +139,12 @@ def clean_report(
     """
     if segments not in ("rules", "subtotals"):
         raise ValueError("segments must be 'rules' or 'subtotals'")
-    a = annotate_report(lines, segments, rules, subtotals, null_tokens, bucket_lines, more_phrases)
-    return a.where(F.col("is_bank_line")).select(
+    return bank_lines(annotate_report(lines, segments, rules, subtotals, null_tokens, bucket_lines, more_phrases), keep)
+
+
+def bank_lines(annotated: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The clean panel from lines that ``annotate_report`` has marked; columns as ``clean_report``."""
+    return annotated.where(F.col("is_bank_line")).select(
         "line_id",
         "report_file",
         F.col("filled_year").alias("year"),

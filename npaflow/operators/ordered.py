@@ -103,6 +103,28 @@ def document_structure(
     )
 
 
+def file_states(structured: DataFrame, file_col: str = FILE) -> DataFrame:
+    """How far each file has come: (file, line_no, block_id, block_marker) of its last line."""
+    last = F.max_by(F.struct("line_no", "block_id", "block_marker"), F.col("line_no"))
+    return structured.groupBy(file_col).agg(last.alias("last")).select(file_col, "last.*")
+
+
+def continue_files(structured: DataFrame, states: DataFrame, file_col: str = FILE) -> DataFrame:
+    """Number lines on from where their files stopped earlier, as ``file_states`` gave it.
+
+    A block that has begun earlier goes on until the next marker.
+    """
+    earlier = states.select(F.col(file_col).alias("_file"), *[F.col(c).alias(f"_{c}") for c in ("line_no", "block_id", "block_marker")])
+    out = structured.join(earlier, F.col(file_col) == F.col("_file"), "left")
+    return out.withColumns(
+        {
+            "line_no": F.col("line_no") + F.coalesce("_line_no", F.lit(0)),
+            "block_id": F.col("block_id") + F.coalesce("_block_id", F.lit(0)),
+            "block_marker": F.coalesce("block_marker", "_block_marker"),
+        }
+    ).select(*structured.columns)
+
+
 def running_counts(
     structured: DataFrame, events: dict[str, Column], file_col: str = FILE, order_col: str = ORDER
 ) -> DataFrame:

@@ -23,6 +23,8 @@ from npaflow.streaming.jobs import (
     clean_report_stream,
     latest_bank_years_stream,
     panel_stream,
+    partial_reports_stream,
+    read_partial_reports,
     report_stream,
     segment_ratio_stream,
     system_totals_stream,
@@ -33,6 +35,8 @@ __all__ = [
     "clean_report_stream",
     "latest_bank_years_stream",
     "panel_stream",
+    "partial_reports_stream",
+    "read_partial_reports",
     "report_stream",
     "segment_ratio_stream",
     "system_totals_stream",

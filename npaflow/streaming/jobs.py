@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from npaflow.functions.rounding import round_half_away as rnd
-from npaflow.operators.cleaning import clean_report, latest_filings, merge_filings
+from npaflow.operators.cleaning import annotate_report, bank_lines, clean_report, latest_filings, merge_filings
 from npaflow.operators.metrics import anomalies_from_deltas, ratio_deltas, summarize_deltas
+from npaflow.operators.ordered import file_states
 from npaflow.schema import CLEAN_COLUMNS, PANEL_SCHEMA, REPORT_SCHEMA
+from npaflow.session import materialize
 from npaflow.sources.versioned import VersionedTable
 
 
@@ -81,6 +83,44 @@ def clean_report_stream(
     return _start(report_stream(spark, landing, max_files_per_trigger), process, checkpoint, available_now, interval, None)
 
 
+def partial_reports_stream(
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    checkpoint: str,
+    max_files_per_trigger: int = 1,
+    available_now: bool = True,
+    interval: str = "1 minute",
+) -> StreamingQuery:
+    """Clean report files that arrive in pieces, appending their bank lines to the panel.
+
+    A file's pieces must arrive in document order; those of different files may mix. Where
+    each file has come to (its last line number, block and year marker) is committed
+    together with the panel rows of the same batch, so a batch that is run again after a
+    failure starts from the same place. Read the panel with ``read_partial_reports``.
+    """
+    tables = VersionedTable(spark, target)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        slot = _slot(batch_id)
+        before = [s for s in tables.latest_paths() if s.startswith("files/") and s < f"files/{slot}"]
+        # Line numbers only grow, so a file's latest state has the greatest one.
+        earlier = file_states(tables.read(before)) if before else None
+        lines = materialize(annotate_report(batch, earlier=earlier), "annotated-pieces")
+        panel = bank_lines(lines, keep=("line_no", "block_id"))
+        tables.commit(
+            {f"panel/{slot}": tables.stage(panel, f"panel/{slot}"), f"files/{slot}": tables.stage(file_states(lines), f"files/{slot}")}
+        )
+
+    return _start(report_stream(spark, landing, max_files_per_trigger), process, checkpoint, available_now, interval, None)
+
+
+def read_partial_reports(spark: SparkSession, target: str) -> DataFrame:
+    """All bank lines that ``partial_reports_stream`` has committed: ``clean_report``'s columns, line_no, block_id."""
+    tables = VersionedTable(spark, target)
+    return tables.read([s for s in tables.latest_paths() if s.startswith("panel/")])
+
+
 def _partial_totals(clean: DataFrame) -> DataFrame:
     return (
         clean.where(F.col("year").isNotNull())
