@@ -1,5 +1,6 @@
 """DataFrame -> DataFrame operators: ordered steps, cleaning, metrics, summaries, checks."""
 
+from npaflow.operators.changes import deterioration_spells, npa_change_bridge, report_as_of
 from npaflow.operators.cleaning import (
     annotate_report,
     classify_by_rules,
@@ -54,7 +55,7 @@ from npaflow.operators.sequence import previous_in_order
 from npaflow.operators.summaries import concentration_trend, skew_summary, spread_trend, trend_extremes
 
 __all__ = [
-    "PanelRoles",
+    "PanelRoles", "deterioration_spells", "npa_change_bridge", "report_as_of",
     "annotate_report", "backfill_segment", "bank_counts", "bank_counts_approx", "bank_timeline",
     "block_ids", "classify_by_rules", "clean_report", "concentration_trend", "deduplicate_panel",
     "delta_stats", "dispersion", "dispersion_approx", "document_structure", "drop_summary_rows",

@@ -12,10 +12,11 @@ Jobs starting from the raw report clean it first, exactly as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
+from pyspark.sql import DataFrame, SparkSession
 
-from npaflow.operators import cleaning, metrics, ordered, quality, summaries
+from npaflow.operators import changes, cleaning, metrics, ordered, quality, summaries
 from npaflow.plans.tables import EXPORT_CELLS, PANEL, REPORT_LINES, output_path, read_table
 from npaflow.schema import CLEAN_COLUMNS, REPORT_TIE_BREAK
 from npaflow.session import materialize
@@ -255,6 +256,21 @@ def concentration_trend(spark: SparkSession, root: str) -> DataFrame:
     return summaries.concentration_trend(_panel(spark, root))
 
 
+def npa_change_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Each segment's yearly change in bad loans, split into what caused it."""
+    return changes.npa_change_bridge(_panel(spark, root))
+
+
+def deterioration_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Every unbroken rise of a bank's ratio, to find slow deterioration."""
+    return changes.deterioration_spells(_panel(spark, root))
+
+
+def report_as_of(spark: SparkSession, root: str, cutoff: dt.datetime = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Segment ratios of the report as filed before ``cutoff``, beside today's."""
+    return changes.report_as_of(_clean(spark, root, keep=("loaded_at",)), cutoff)
+
+
 # -------------------------------------------------------------- panel checks
 
 

@@ -58,6 +58,9 @@ CASES = {
     "concentration_trend": ("concentration_trend", {}),
     "name_variants": ("name_variants", {}),
     "duplicate_bank_years": ("duplicate_bank_years", {}),
+    "npa_change_bridge": ("npa_change_bridge", {}),
+    "deterioration_spells": ("deterioration_spells", {}),
+    "report_as_of": ("report_as_of", {}),
     "npa_majority_holders": ("npa_majority_holders", {}),
     "similar_bank_names": ("similar_bank_names", {}),
     "subtotal_reconciliation": ("subtotal_reconciliation", {}),
