@@ -80,7 +80,8 @@ def similar_bank_names(panel: DataFrame) -> DataFrame:
     short, long = names.where(F.length("low") <= SHORT_NAME), names.where(F.length("low") > SHORT_NAME - 2)
 
     def meet(a: DataFrame, b: DataFrame) -> DataFrame:
-        a, b = a.toDF("banks", "key"), b.toDF("similar_banks", "key")
+        # A name has hundreds of keys, which size estimates don't see: these are never broadcast.
+        a, b = a.toDF("banks", "key"), b.toDF("similar_banks", "key").hint("merge")
         return a.join(b, "key").select("banks", "similar_banks")
 
     remainders = short.select("banks", F.explode(_remainders("low")).alias("key"))
