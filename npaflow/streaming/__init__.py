@@ -6,6 +6,7 @@ keeps its progress in a checkpoint folder and writes its tables as
 twice:
 
 * ``clean_report_stream``   - append each file's cleaned bank lines;
+* ``partial_reports_stream`` - the same for files that arrive piece by piece;
 * ``system_totals_stream``  - yearly system totals, from per-batch partial sums;
 * ``latest_bank_years_stream`` - upsert bank-years, the latest filing winning;
 * ``segment_ratio_stream``  - running segment-year sums in the state store;
