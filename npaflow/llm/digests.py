@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from npaflow.llm.text import SPACE_PATTERN, read_table, without_ids
+from npaflow.llm.text import SPACE_PATTERN, first_of_each, read_table
 from npaflow.session import materialize, shared_path
 
 
@@ -76,10 +76,10 @@ def deduplicate_exact(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id
     )
 
 
-def _fresh_index(docs: DataFrame) -> DigestIndex:
+def _fresh_index(docs: DataFrame, id_col: str = "doc_id") -> DigestIndex:
     spark = docs.sparkSession
     path = shared_path(spark, "digest-index", uuid.uuid4().hex)
-    return DigestIndex(spark, path, docs.schema["doc_id"].dataType.simpleString())
+    return DigestIndex(spark, path, docs.schema[id_col].dataType.simpleString())
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,5 +89,8 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text an earlier document has; columns as they are."""
-    return without_ids(docs, deduplicate_exact(docs, _fresh_index(docs)).where("NOT kept").select("doc_id"))
+    """``docs`` with one row of each text, the one with the smallest doc_id; columns as they are.
+
+    Null and empty texts are one text. Ids may be missing or repeated (see ``first_of_each``).
+    """
+    return first_of_each(docs, lambda rows, key: deduplicate_exact(rows, _fresh_index(rows, key), key).select(key, "keep_id"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from npaflow.llm.components import connected_components
-from npaflow.llm.text import mix64, read_table, text_blocks, utf8, without_ids, word_hashes
+from npaflow.llm.text import first_of_each, mix64, read_table, text_blocks, utf8, word_hashes
 from npaflow.session import materialize
 
 SHINGLE_WORDS = 5
@@ -225,5 +225,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group; columns as they are."""
-    return without_ids(docs, group_near_duplicates(docs).where("NOT kept").select("doc_id"))
+    """``docs`` with one row of each near-duplicate group, the one with the smallest doc_id; columns as they are.
+
+    All rows without words stay. Ids may be missing or repeated (see ``first_of_each``).
+    """
+    return first_of_each(docs, lambda rows, key: group_near_duplicates(rows, key).select(key, "component_id"))

@@ -7,13 +7,16 @@ A word is a run of characters other than space and the control characters 9 to
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from npaflow.session import materialize
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SPACE_PATTERN = r"[\x20\x09-\x0D]+"
@@ -34,11 +37,22 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def without_ids(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Rows of ``docs`` whose id is not in the first column of ``dropped``; rows without an id stay."""
-    key = free_name(docs, "dropped_id")
-    gone = dropped.toDF(key)
-    return docs.join(gone, docs[id_col] == gone[key], "left_anti")
+def first_of_each(docs: DataFrame, group: Callable[[DataFrame, str], DataFrame], id_col: str = "doc_id") -> DataFrame:
+    """``docs`` with one row of each group: the one with the smallest id, columns as they are.
+
+    ``group`` takes the rows and the name of a column that numbers them, and returns
+    (number, smallest number in its group) for each. Rows are dropped by these numbers, so
+    ids may be missing or repeated: a row without an id stays only if none of its group has
+    one, and of equal ids one row stays.
+    """
+    key = free_name(docs, "row_number")
+    rows = materialize(docs.withColumn(key, F.monotonically_increasing_id()), "numbered-rows")
+    linked = materialize(group(rows, key).toDF("row", "first").where("row != first"), "linked-rows")
+    members = linked.union(linked.select("first", "first").distinct())
+    ids = rows.select(F.col(key).alias("row"), F.col(id_col).alias("id"))
+    kept = members.join(ids, "row").groupBy("first").agg(F.min_by("row", F.struct(F.isnull("id"), "id", "row")).alias("row"))
+    dropped = members.join(kept, ["first", "row"], "left_anti").select(F.col("row").alias(key))
+    return rows.join(dropped, key, "left_anti").select(*(rows[c] for c in docs.columns))
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], column: int, limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:

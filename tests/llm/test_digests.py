@@ -50,3 +50,10 @@ def test_documents_keep_their_columns(spark):
     assert left.schema == docs.schema
     assert [r.doc_id for r in left.collect()] == [1]
     assert drop_exact_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_text_stays_whatever_its_id(spark):
+    rows = [(1, "A text"), (2, "only here"), (2, "A  text"), (None, "no id"), (None, "no id"), (3, "same"), (3, "same"), (None, "same"), (5, None), (4, "")]
+    left = drop_exact_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3))
+    expected = [(1, "A text"), (2, "only here"), (None, "no id"), (3, "same"), (4, "")]
+    assert sorted(map(tuple, left.collect()), key=str) == sorted(expected, key=str)

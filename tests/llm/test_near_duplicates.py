@@ -86,3 +86,11 @@ def test_sketches_never_rule_out_similar_small_texts(spark):
     schema = "pair int, size long, sketch array<long>, filled long"
     x, y = (spark.createDataFrame(rows[i::2], schema).alias(name) for i, name in enumerate("xy"))
     assert x.join(y, "pair").selectExpr(f"{_maybe_similar('x', 'y')} AS kept").where("NOT kept").count() == 0
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    base = "a b c d e f g h i j k l m n o p"
+    rows = [(2, base), (2, f"{base} q"), (None, base), (None, "z y x w v u"), (None, "z y x w v u"), (2, "other words that stand alone here"), (None, ""), (None, None)]
+    left = drop_near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+    found = sorted(((r.doc_id, (r.text or "")[:3]) for r in left), key=str)
+    assert found == sorted([(2, "a b"), (2, "oth"), (None, "z y"), (None, ""), (None, "")], key=str)
