@@ -457,8 +457,12 @@ def delta_stats(panel: DataFrame, tie_break: Sequence[str] = PANEL_TIE_BREAK) ->
 
 def summarize_deltas(deltas: DataFrame) -> DataFrame:
     """``delta_stats`` from a table of ``ratio_deltas`` rows (one global aggregate)."""
-    m = _delta_moments(deltas)
-    return m.select(
+    return summarize_moments(_delta_moments(deltas))
+
+
+def summarize_moments(moments: DataFrame) -> DataFrame:
+    """``delta_stats`` from one row of delta_count, mean_delta and variance_delta."""
+    return moments.select(
         "delta_count",
         rnd("mean_delta", 4).alias("mean_delta"),
         rnd("variance_delta", 4).alias("variance_delta"),
@@ -478,9 +482,9 @@ def scored_deltas(
     return score_deltas(ratio_deltas(panel, tie_break, extra), sigma_mode)
 
 
-def score_deltas(deltas: DataFrame, sigma_mode: str = "sqrt") -> DataFrame:
-    """Add ``z`` to a table of ``ratio_deltas`` rows, against all of its deltas."""
-    stats = _delta_moments(deltas).select(F.struct("mean_delta", "variance_delta").alias("s")).scalar()
+def score_deltas(deltas: DataFrame, sigma_mode: str = "sqrt", moments: DataFrame | None = None) -> DataFrame:
+    """Add ``z`` to a table of ``ratio_deltas`` rows, against all of its deltas or the given ``moments``."""
+    stats = (_delta_moments(deltas) if moments is None else moments).select(F.struct("mean_delta", "variance_delta").alias("s")).scalar()
     sd = sigma(stats.getField("variance_delta"), sigma_mode)
     return deltas.withColumn("z", (F.col("delta") - stats.getField("mean_delta")) / sd)
 
@@ -499,9 +503,14 @@ def zscore_anomalies(
     return anomalies_from_deltas(ratio_deltas(panel, tie_break), threshold, sigma_mode)
 
 
-def anomalies_from_deltas(deltas: DataFrame, threshold: float = 1.96, sigma_mode: str = "sqrt") -> DataFrame:
-    """``zscore_anomalies`` from a table of ``ratio_deltas`` rows, such as a stored one."""
-    s = score_deltas(deltas, sigma_mode)
+def anomalies_from_deltas(
+    deltas: DataFrame, threshold: float = 1.96, sigma_mode: str = "sqrt", moments: DataFrame | None = None
+) -> DataFrame:
+    """``zscore_anomalies`` from a table of ``ratio_deltas`` rows.
+
+    ``moments`` (mean_delta, variance_delta) are those of all deltas, where the table holds only some.
+    """
+    s = score_deltas(deltas, sigma_mode, moments)
     return _anomaly_columns(s.where(rnd("z") >= threshold))
 
 

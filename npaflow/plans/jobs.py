@@ -139,12 +139,7 @@ def deduplicate_panel(spark: SparkSession, root: str) -> DataFrame:
 def latest_bank_years(spark: SparkSession, root: str) -> DataFrame:
     """Merge cleaned lines into the bank-year panel table: the latest filing wins."""
     updates = cleaning.latest_filings(_clean(spark, root, keep=("loaded_at",)))
-    table = VersionedTable(spark, output_path(spark, root, "latest_bank_years"))
-    merged = updates
-    if table.exists():
-        merged = cleaning.merge_filings(table.read().select(*updates.columns), updates)
-    table.write(merged)
-    return table.read().select(*updates.columns)
+    return panel_io.merge_into_panel(updates, output_path(spark, root, "bank_years"))
 
 
 # ------------------------------------------------------------- panel metrics

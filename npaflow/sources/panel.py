@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from npaflow.functions.names import trim_spaces
 from npaflow.functions.rules import SEGMENT_LABELS
+from npaflow.operators.cleaning import merge_filings
 from npaflow.schema import CLEAN_COLUMNS, PANEL_COLUMNS, PANEL_SCHEMA
 from npaflow.sources.versioned import VersionedTable
 
@@ -66,6 +67,31 @@ def read_saved_panel(spark: SparkSession, root: str, columns=tuple(CLEAN_COLUMNS
     return table.read().select(*columns)
 
 
+def merge_into_panel(updates: DataFrame, root: str) -> DataFrame:
+    """Merge the latest filings of bank-years into the panel table at ``root``; returns the table.
+
+    Each year is a slot of its own, and only years with updates are written anew. All of
+    them change at once. Rows with a NULL year are kept together, like a year.
+    """
+    spark = updates.sparkSession
+    table = VersionedTable(spark, root)
+    slot = F.concat(F.lit("year-"), F.coalesce(F.col("year").cast("string"), F.lit("none")))
+
+    def stage(rows: DataFrame) -> str:
+        return table.stage(rows.withColumn("panel_slot", slot).hint("rebalance", "panel_slot"), "years", partition_by=["panel_slot"])
+
+    path = stage(updates)
+    # One row per year, read from the names of the folders just written.
+    written = spark.read.schema(T.StructType([*updates.schema, T.StructField("panel_slot", T.StringType())])).parquet(path)
+    years = [r[0] for r in written.select("panel_slot").distinct().collect()]
+    stored = [s for s in table.latest_paths() if s in years]
+    if stored:
+        path = stage(merge_filings(table.read(stored).select(*updates.columns), written.drop("panel_slot")))
+    # A first load without rows still makes the table readable.
+    table.commit({y: f"{path}/panel_slot={y}" for y in years} or {"empty": table.stage(updates.limit(0), "empty")})
+    return table.read().select(*updates.columns)
+
+
 def export_panel_csv(panel: DataFrame, folder: str) -> DataFrame:
     """Export the panel columns as headed CSV files, a new version in ``folder``.
 

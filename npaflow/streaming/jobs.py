@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from npaflow.functions.rounding import round_half_away as rnd
-from npaflow.operators.cleaning import annotate_report, bank_lines, clean_report, latest_filings, merge_filings
-from npaflow.operators.metrics import anomalies_from_deltas, ratio_deltas, summarize_deltas
+from npaflow.operators.cleaning import annotate_report, bank_lines, clean_report, latest_filings
+from npaflow.operators.delta_log import anomalies_from_log, delta_entries, delta_moments, delta_sums
+from npaflow.operators.metrics import summarize_moments
 from npaflow.operators.ordered import file_states
 from npaflow.schema import CLEAN_COLUMNS, PANEL_SCHEMA, REPORT_SCHEMA
 from npaflow.session import materialize
+from npaflow.sources.panel import merge_into_panel
 from npaflow.sources.versioned import VersionedTable
 
 
@@ -178,16 +180,13 @@ def latest_bank_years_stream(
 
     Per (banks, year) the row with the latest ``loaded_at``, then the greatest
     ``line_id``, wins. The rule is a maximum, so the order of files and a
-    re-run batch do not change the result.
+    re-run batch do not change the result. Only the years that a file
+    reports on are written anew.
     """
-    table = VersionedTable(spark, target)
     columns = [*CLEAN_COLUMNS, "loaded_at"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        updates = latest_filings(clean_report(batch, keep=("loaded_at",)).select(*columns))
-        if table.exists():
-            updates = merge_filings(table.read().select(*columns), updates)
-        table.write(updates)
+        merge_into_panel(latest_filings(clean_report(batch, keep=("loaded_at",)).select(*columns)), target)
 
     return _start(report_stream(spark, landing, max_files_per_trigger), process, checkpoint, available_now, interval, None)
 
@@ -239,37 +238,33 @@ def anomaly_rescore_stream(
 
     New rows change the deltas of the banks they belong to and the global
     mean and variance, so the flag table (``<target>/flags``) is replaced
-    after every batch. Work per batch stays small:
+    after every batch. Nothing else is rewritten:
 
     * the batch is appended to the panel history (``<target>/history``);
-    * deltas are recomputed only for the banks the batch touches, from their
-      whole history, and replace those banks' rows in the stored deltas
-      (``<target>/deltas``) by an anti-join on the touched banks;
-    * the statistics (``<target>/stats``) and flags come from the stored
-      deltas with one global aggregate and a scan, never a re-sort of history.
-
-    Re-running a batch after a failure recomputes the same banks from the same
-    committed history, so the stored deltas come out the same.
+    * deltas are compared only for the banks the batch touches, from their whole history
+      before and after it, and what changed is appended to ``<target>/deltas``
+      (see ``npaflow.operators.delta_log``), with its sums in ``<target>/sums``;
+    * the statistics (``<target>/stats``) come from the sums, and the flags from
+      the files that hold the largest deltas.
+
+    Re-running a batch after a failure compares the same banks' same histories, and
+    replaces the batch's earlier entries.
     """
-    history = VersionedTable(spark, posixpath.join(target, "history"))
-    deltas = VersionedTable(spark, posixpath.join(target, "deltas"))
-    flags = VersionedTable(spark, posixpath.join(target, "flags"))
-    stats = VersionedTable(spark, posixpath.join(target, "stats"))
-
-    def by_bank(rows: DataFrame, touched: DataFrame, how: str) -> DataFrame:
-        # NULL names form one bank, as they do in the deltas.
-        return rows.join(touched, rows["banks"].eqNullSafe(touched["_touched"]), how)
+    history, deltas, sums, stats, flags = (VersionedTable(spark, posixpath.join(target, n)) for n in ("history", "deltas", "sums", "stats", "flags"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         slot = _slot(batch_id)
         history.write(batch, slot=slot)
-        touched = history.read([slot]).select(F.col("banks").alias("_touched")).distinct()
-        changed = ratio_deltas(by_bank(history.read(), touched, "left_semi"))
-        if deltas.exists():
-            changed = by_bank(deltas.read(), touched, "left_anti").unionByName(changed)
-        deltas.write(changed)
-        current = deltas.read()
-        stats.write(summarize_deltas(current))
-        flags.write(anomalies_from_deltas(current, threshold))
+        new = history.read([slot])
+        before = [s for s in history.latest_paths() if s < slot]
+        earlier = history.read(before) if before else new.limit(0)
+        # NULL names form one bank, as they do in the deltas.
+        touched = new.select(F.col("banks").alias("_touched")).distinct()
+        earlier = materialize(earlier.join(touched, F.col("banks").eqNullSafe(F.col("_touched")), "left_semi"), "touched-histories")
+        deltas.write(delta_entries(earlier, earlier.unionByName(new)), slot=slot)
+        sums.write(delta_sums(deltas.read([slot])), slot=slot)
+        moments = materialize(delta_moments(sums.read()), "delta-moments")
+        stats.write(summarize_moments(moments))
+        flags.write(anomalies_from_log(deltas.read(), moments, threshold))
 
     return _start(panel_stream(spark, landing, max_files_per_trigger), process, checkpoint, available_now, interval, None)
