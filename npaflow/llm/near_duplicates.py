@@ -8,7 +8,8 @@ there is confirmed on the full texts.
 Large groups never become all their pairs. First each bucket's documents are
 compared with the bucket's smallest one. Afterwards only pairs from different
 groups are still open, and only those are compared, so a bucket that has become
-one group costs nothing more.
+one group costs nothing more. Texts of ordinary length are compared by all their
+shingles there, so that many texts that are almost similar enough don't become pairs.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ BINS, LEAST_ESTIMATE = 1024, 0.665
 # pair can miss rules out as much as the estimate. In larger ones it rules out too little.
 FEW_SHINGLES = 64
 WORDS = BINS // 64
+# Open pairs of texts up to this size are compared by short hashes of all their shingles.
+SHORT_SHINGLES = 512
 
 _SEEDS = mix64(np.arange(1, 2 * FUNCTIONS + 1, dtype=np.uint64)).astype(np.uint32)
 _FACTORS, _SHIFTS = _SEEDS[:FUNCTIONS, None] | np.uint32(1), _SEEDS[FUNCTIONS:, None]
@@ -98,6 +101,30 @@ def _maybe_similar(a: str, b: str) -> str:
     )
 
 
+def short_hashes(shingles: np.ndarray) -> np.ndarray:
+    """Distinct 32-bit hashes of a text's shingles; none for a text of more than ``SHORT_SHINGLES``."""
+    if len(shingles) > SHORT_SHINGLES:
+        return np.zeros(0, np.int32)
+    return np.unique((shingles >> np.uint64(32)).astype(np.uint32)).view(np.int32)
+
+
+def _similar_by_hashes(a: str, b: str) -> str:
+    """SQL condition that two rows' short hashes allow for similar texts; true where a text is too large to have them."""
+    # Shingles that share a short hash count once there, so at most as many common ones are missing.
+    common = f"size(array_intersect({a}.hashes, {b}.hashes)) + greatest(0, {a}.size - size({a}.hashes))"
+    similar = f"{100 + SIMILARITY_PERCENT} * ({common}) >= {SIMILARITY_PERCENT} * ({a}.size + {b}.size)"
+    return f"IF(greatest({a}.size, {b}.size) <= {SHORT_SHINGLES}, {similar}, true)"
+
+
+def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in text_blocks(batches, 1):
+        words, counts = word_hashes(utf8(block.column(1)), lower=True)
+        ends = np.cumsum(counts)
+        found = [short_hashes(shingle_hashes(words[end - n : end])) for end, n in zip(ends, counts)]
+        offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([block.column(0), pa.ListArray.from_arrays(offsets, np.concatenate(found))], names=["id", "hashes"])
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, 1):
         texts = utf8(block.column(1))
@@ -160,11 +187,12 @@ def _first_pairs(buckets: DataFrame, marks: DataFrame) -> DataFrame:
     return hopeful.where(_maybe_similar("x", "y")).select("a", "b")
 
 
-def _open_pairs(buckets: DataFrame, marks: DataFrame, groups: DataFrame) -> DataFrame:
+def _open_pairs(buckets: DataFrame, marks: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs that share a bucket of three or more but belong to different groups.
 
     Each such bucket compares the documents outside its largest group with all
-    others, by their sketches. A pair counts only in the first bucket that it shares.
+    others, by their sketches and then by their short hashes. A pair counts only
+    in the first bucket that it shares.
     """
     member = buckets.join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("grp"))
     share = member.groupBy("band", "grp").agg(F.count("*").alias("n"))
@@ -173,9 +201,15 @@ def _open_pairs(buckets: DataFrame, marks: DataFrame, groups: DataFrame) -> Data
     member = member.join(mixed, "band").join(marks.select("id", "size", "sketch", "filled", "bands"), "id")
     member = member.withColumn("earlier", F.expr("slice(bands, 1, array_position(bands, band) - 1)")).drop("bands")
     member = materialize(member, "open-buckets")
+    kind = texts.schema["id"].dataType.simpleString()
+    short = materialize(member.where(f"size <= {SHORT_SHINGLES}").select("id").distinct(), "open-texts")
+    hashes = texts.join(short, "id", "left_semi").mapInArrow(_hashes, f"id {kind}, hashes array<int>")
+    # Rows that share an id count as one text with the shingles of all.
+    hashes = hashes.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("hashes"))).alias("hashes"))
+    member = materialize(member.join(hashes, "id", "left"), "hashed-buckets")
     few, every = member.where("grp != main").alias("x"), member.alias("y")
     new = "x.grp != y.grp AND (y.grp = y.main OR x.id > y.id)"
-    pairs = few.join(every, F.expr(f"x.band = y.band AND {new} AND NOT arrays_overlap(x.earlier, y.earlier) AND {_maybe_similar('x', 'y')}"))
+    pairs = few.join(every, F.expr(f"x.band = y.band AND {new} AND NOT arrays_overlap(x.earlier, y.earlier) AND {_maybe_similar('x', 'y')} AND {_similar_by_hashes('x', 'y')}"))
     return pairs.select(F.expr("greatest(x.id, y.id)").alias("a"), F.expr("least(x.id, y.id)").alias("b"))
 
 
@@ -205,7 +239,7 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     tried = materialize(_first_pairs(buckets, first.select("id", "size", "sketch", "filled")), "tried")
     links = _links(tried, texts)
     groups = materialize(connected_components(links), "groups")
-    still_open = _open_pairs(buckets.select("band", "id"), first, groups).join(tried, ["a", "b"], "left_anti")
+    still_open = _open_pairs(buckets.select("band", "id"), first, groups, texts).join(tried, ["a", "b"], "left_anti")
     more = _links(still_open, texts)
     groups = connected_components(links.union(more))
     named = copies.join(groups, "id", "left").where("n > 1 OR component < id")

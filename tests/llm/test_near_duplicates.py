@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from npaflow.llm.near_duplicates import WORDS, _maybe_similar, drop_near_duplicates, group_near_duplicates, sketch
+from npaflow.llm.near_duplicates import WORDS, _maybe_similar, _similar_by_hashes, drop_near_duplicates, group_near_duplicates, short_hashes, sketch
 
 SCHEMA = "doc_id bigint, text string"
 
@@ -94,3 +94,17 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     left = drop_near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
     found = sorted(((r.doc_id, (r.text or "")[:3]) for r in left), key=str)
     assert found == sorted([(2, "a b"), (2, "oth"), (None, "z y"), (None, ""), (None, "")], key=str)
+
+
+def test_short_hashes_tell_texts_on_either_side_of_the_limit_apart(spark):
+    rng = np.random.default_rng(7)
+    rows = []
+    for k in range(400):
+        # 120 of 160 shingles in common, or 119 of 161.
+        own = 20 + k % 2
+        shingles = rng.integers(0, 1 << 64, 160 + k % 2, np.uint64)
+        for part in (shingles[own:], np.delete(shingles, slice(own, 2 * own))):
+            rows.append((k, len(part), short_hashes(part).tolist()))
+    x, y = (spark.createDataFrame(rows[i::2], "pair int, size long, hashes array<int>").alias(name) for i, name in enumerate("xy"))
+    found = x.join(y, "pair").selectExpr("pair % 2 AS below", f"{_similar_by_hashes('x', 'y')} AS kept").distinct().collect()
+    assert {(r.below, r.kept) for r in found} == {(0, True), (1, False)}
