@@ -36,7 +36,10 @@ def _slot(batch_id: int) -> str:
 
 
 def report_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1, fmt: str = "parquet") -> DataFrame:
-    """Report lines arriving as files in ``landing`` (all-text ``REPORT_SCHEMA``), oldest first."""
+    """Report lines arriving as files in ``landing`` (all-text ``REPORT_SCHEMA``), oldest first.
+
+    Where a report is spread over several files, ``max_files_per_trigger`` must let them in together.
+    """
     return (
         spark.readStream.schema(REPORT_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
