@@ -15,6 +15,7 @@ from npaflow.functions.names import trim_spaces
 from npaflow.functions.rules import SEGMENT_LABELS
 from npaflow.operators.cleaning import merge_filings
 from npaflow.schema import CLEAN_COLUMNS, PANEL_COLUMNS, PANEL_SCHEMA
+from npaflow.session import materialize
 from npaflow.sources.versioned import VersionedTable
 
 # CSV options for panel exports: header line, NULL as an empty cell, RFC 4180
@@ -38,6 +39,9 @@ PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A file whose cells may hold line breaks is read by one task, so files stay small.
 ROWS_PER_FILE = 1_000_000
 
+# Up to so many keys of 8 bytes are sent to every executor; more are joined by a shuffle.
+BROADCAST_KEYS = 5_000_000
+
 
 def read_panel(spark: SparkSession, path: str) -> DataFrame:
     """Read a panel stored as Parquet, keeping the panel columns."""
@@ -72,21 +76,29 @@ def merge_into_panel(updates: DataFrame, root: str) -> DataFrame:
 
     Each year is a slot of its own, and only years with updates are written anew. All of
     them change at once. Rows with a NULL year are kept together, like a year.
+
+    Only bank-years that both sides may hold are compared, found by hashes of their keys.
+    All other rows are copied as they are, without a shuffle.
     """
     spark = updates.sparkSession
     table = VersionedTable(spark, root)
     slot = F.concat(F.lit("year-"), F.coalesce(F.col("year").cast("string"), F.lit("none")))
+    key = F.xxhash64("banks", "year").alias("_key")
 
-    def stage(rows: DataFrame) -> str:
-        return table.stage(rows.withColumn("panel_slot", slot).hint("rebalance", "panel_slot"), "years", partition_by=["panel_slot"])
-
-    path = stage(updates)
-    # One row per year, read from the names of the folders just written.
-    written = spark.read.schema(T.StructType([*updates.schema, T.StructField("panel_slot", T.StringType())])).parquet(path)
-    years = [r[0] for r in written.select("panel_slot").distinct().collect()]
+    written = materialize(updates, "panel-updates")
+    years = [r[0] for r in written.select(slot).distinct().collect()]
     stored = [s for s in table.latest_paths() if s in years]
     if stored:
-        path = stage(merge_filings(table.read(stored).select(*updates.columns), written.drop("panel_slot")))
+        old = table.read(stored).select(*updates.columns)
+        shared = materialize(old.select(key).join(written.select(key), "_key", "left_semi").distinct(), "shared-keys")
+        if shared.count() <= BROADCAST_KEYS:
+            shared = F.broadcast(shared)
+        old, new = old.select("*", key), written.select("*", key)
+        contested = merge_filings(*[side.join(shared, "_key", "left_semi").drop("_key") for side in (old, new)])
+        merged = old.unionByName(new).join(shared, "_key", "left_anti").drop("_key").unionByName(contested.select(*updates.columns))
+    else:
+        merged = written.hint("rebalance", "year")
+    path = table.stage(merged.withColumn("panel_slot", slot), "years", partition_by=["panel_slot"], configure=lambda w: w.option("compression", "zstd"))
     # A first load without rows still makes the table readable.
     table.commit({y: f"{path}/panel_slot={y}" for y in years} or {"empty": table.stage(updates.limit(0), "empty")})
     return table.read().select(*updates.columns)

@@ -1,8 +1,11 @@
 """Flags from the log of ratio changes, and panels merged year by year, against whole recomputation."""
 
 import random
+from functools import reduce
 
-from npaflow.operators.cleaning import latest_filings
+from pyspark.sql import DataFrame
+
+from npaflow.operators.cleaning import latest_filings, merge_filings
 from npaflow.operators.delta_log import anomalies_from_log, delta_entries, delta_moments, delta_sums
 from npaflow.operators.metrics import zscore_anomalies
 from npaflow.schema import PANEL_SCHEMA
@@ -71,3 +74,21 @@ def test_a_merge_leaves_the_other_years_alone(spark, scratch):
         paths.append(VersionedTable(spark, f"{scratch}/panel").latest_paths())
     changed = [{s for s in new if new[s] != old.get(s)} for old, new in zip(paths, paths[1:])]
     assert changed == [{"year-2011", "year-2012"}, {"year-none"}]
+
+
+def test_a_merge_compares_only_bank_years_that_are_filed_again(spark, scratch, monkeypatch):
+    compared = []
+
+    def merge(stored, updates):
+        compared.append((stored.count(), updates.count()))
+        return merge_filings(stored, updates)
+
+    monkeypatch.setattr("npaflow.sources.panel.merge_filings", merge)
+    rows = [
+        spark.range(n).selectExpr("id AS line_id", "IF(id = 7, NULL, 2010) AS year", f"concat('{name}', IF(id = 7, 7, id % 50)) AS banks", f"timestamp_seconds({day}) AS loaded_at")
+        for n, name, day in ((40, "a", 1), (30, "b", 2), (3, "a", 3))
+    ]
+    for k, load in enumerate(rows, 1):
+        found = merge_into_panel(load, f"{scratch}/panel").collect()
+        assert_same_rows(found, latest_filings(reduce(DataFrame.union, rows[:k])).select(*load.columns).collect(), "panel")
+    assert compared == [(0, 0), (3, 3)]
