@@ -146,41 +146,40 @@ def running_counts(
 def backfill_labels(
     structured: DataFrame,
     label: Column,
+    marker_col: str = "year",
     file_col: str = FILE,
     order_col: str = ORDER,
     out_col: str = "backfill_label",
 ) -> DataFrame:
     """Give each line the first non-NULL ``label`` at or after it in its file and block.
 
-    ``structured`` must come from ``document_structure`` (it needs ``_bucket`` and
-    ``block_id``). Lines with no later label in their block get NULL.
+    ``structured`` must come from ``document_structure`` (it needs ``_bucket``), with
+    the same ``marker_col``. Lines with no later label in their block get NULL.
     """
-    df = structured.withColumn("_label", label)
-    w = (
-        Window.partitionBy(file_col, _BUCKET, "block_id")
-        .orderBy(F.col(order_col).desc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    df = df.withColumn("_local_next", F.last("_label", ignorenulls=True).over(w))
-    # First label of each (bucket, block) piece; a block that continues past
-    # its bucket takes its label from the nearest later bucket.
-    pieces = df.groupBy(file_col, "block_id", _BUCKET).agg(
-        F.min_by("_local_next", F.col(order_col)).alias("_first_label")
-    )
-    later = Window.partitionBy(file_col, "block_id").orderBy(F.col(_BUCKET).desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    pieces = pieces.withColumn("_next_label", F.last("_first_label", ignorenulls=True).over(later))
-    # Only a bucket's last block can continue into later buckets, so one carry
-    # per bucket suffices and the join stays on (file, bucket).
-    tails = pieces.groupBy(file_col, _BUCKET).agg(
-        F.max_by(F.struct(F.col("block_id").alias("b"), F.col("_next_label").alias("l")), F.col("block_id")).alias("_tail")
-    )
-    out = df.join(tails, [file_col, _BUCKET], "left")
-    carried = F.when(F.col("block_id") == F.col("_tail.b"), F.col("_tail.l"))
-    return out.withColumn(out_col, F.coalesce(F.col("_local_next"), carried)).drop(
-        "_label", "_local_next", "_tail"
-    )
+    return _next_labels(structured.withColumns(_label_events(label, marker_col)), file_col, order_col, out_col)
+
+
+def _label_events(label: Column, marker_col: str) -> dict[str, Column]:
+    """The line's own label, and what it tells the lines above it: a label, or that
+    their block has ended (a struct with NULL). Most lines tell nothing (NULL)."""
+    starts = year_marker(marker_col).isNotNull()
+    event = F.when(starts | label.isNotNull(), F.struct(F.when(~starts, label).alias("label")))
+    return {"_label": label, "_event": event}
+
+
+def _next_labels(df: DataFrame, file_col: str, order_col: str, out_col: str) -> DataFrame:
+    """``out_col`` from the columns ``_label`` and ``_event``, which are dropped."""
+    below = Window.partitionBy(file_col, _BUCKET).orderBy(F.col(order_col).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    # A bucket's last lines hear from the nearest later bucket that has anything to tell.
+    # Text in an aggregate forces a sort of its input, here only of the few lines that matter.
+    events = df.where(F.col("_event").isNotNull()).groupBy(file_col, _BUCKET).agg(F.min_by("_event", order_col).alias("_first"))
+    later = Window.partitionBy(file_col).orderBy(F.col(_BUCKET).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carry = df.select(file_col, _BUCKET).distinct().join(events, [file_col, _BUCKET], "left")
+    carry = carry.select(file_col, _BUCKET, F.last("_first", ignorenulls=True).over(later).alias("_later"))
+    out = df.withColumn("_next", F.last("_event", ignorenulls=True).over(below)).join(carry, [file_col, _BUCKET], "left")
+    found = F.coalesce(F.col("_label"), F.coalesce("_next", "_later").getField("label"))
+    kept = [c for c in df.columns if c not in ("_label", "_event", out_col)]
+    return out.select(*kept, found.alias(out_col))
 
 
 def drop_helpers(df: DataFrame) -> DataFrame:
@@ -222,6 +221,7 @@ def backfill_segment(lines: DataFrame, labels=None, bucket_lines: int = DEFAULT_
     Columns: line_id, bank_type (NULL when no subtotal follows in the block).
     """
     labels = SUBTOTAL_LABELS if labels is None else labels
-    s = document_structure(lines.select(ORDER, FILE, "year", "banks"), bucket_lines=bucket_lines)
-    b = backfill_labels(s, subtotal_label(name_key("banks"), labels), out_col="bank_type")
-    return b.select(ORDER, "bank_type")
+    # Only what the labels need is shuffled and sorted, not the names.
+    events = _label_events(subtotal_label(name_key("banks"), labels), "year")
+    cells = lines.select(ORDER, FILE, _bucket_of(ORDER, bucket_lines).alias(_BUCKET), *[c.alias(name) for name, c in events.items()])
+    return _next_labels(cells, FILE, ORDER, "bank_type").select(ORDER, "bank_type")

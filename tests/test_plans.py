@@ -37,3 +37,13 @@ def test_scan_reads_only_needed_columns(spark):
 def test_top_n_limits_before_the_shuffle(spark):
     df = jobs.top_n_concentration(spark, f"{data_root()}/sf0.001")
     assert "WindowGroupLimit" in _plan(df)
+
+
+def test_next_subtotals_are_found_without_sorting_names(spark):
+    def windows(node):
+        below = [node.children().apply(i) for i in range(node.children().size())]
+        own = [below[0].output().toString()] if node.nodeName() == "Window" else []
+        return own + [w for child in below for w in windows(child)]
+
+    found = windows(jobs.backfill_segment(spark, f"{data_root()}/sf0.001")._jdf.queryExecution().optimizedPlan())
+    assert found and not any("banks#" in columns for columns in found)
