@@ -1,9 +1,10 @@
-"""Previous-row values along each entity's history, without one task per entity.
+"""Previous-row values along each entity's history, without one task per large entity.
 
 Year-over-year changes compare each row with the entity's previous row when
 rows are ordered by period, then by tie-break columns (ascending, NULLs
-first). A single ``Window.partitionBy(entity)`` would send all of a large
-entity's rows to one task. Instead:
+first). Entities with few rows take a plain window each: their rows are shuffled
+once and written nowhere. That would send all of a large entity's rows to one task,
+so large ones are cut into slices instead:
 
 1. rows are range-partitioned on the full order, with a number of their own as the last
    key, so that even exact copies spread over partitions. Each partition is a
@@ -12,6 +13,9 @@ entity's rows to one task. Instead:
 2. a window within each slice gives every row the one before it;
 3. only the first row of an entity in a slice may have its previous row in the slice
    before. That row is the slice's last one, so one row per slice is carried over.
+
+Which entities are large is told by counting rows per hash of the entity: a small table,
+whatever the number of entities. Those that share a hash with a large one are sliced too.
 """
 
 from __future__ import annotations
@@ -23,6 +27,10 @@ from pyspark.sql import functions as F
 
 from npaflow.session import materialize
 
+# The most rows of one entity that a window takes at once.
+WINDOW_ROWS = 1 << 18
+
+_HASHES = 1 << 16
 _ROW = "_row"
 _SLICE = "_slice"
 
@@ -34,6 +42,7 @@ def previous_in_order(
     period: str = "year",
     tie_break: Sequence[str] = (),
     prefix: str = "previous_",
+    window_rows: int = WINDOW_ROWS,
 ) -> DataFrame:
     """Add ``prefix + v`` for every ``v`` in ``values``: the value on the previous
     row of the same entity, ordering by ``period`` then ``tie_break`` ascending
@@ -41,9 +50,25 @@ def previous_in_order(
     are not filled. Rows with a NULL entity are one entity's.
 
     Rows that tie on ``period`` and ``tie_break`` are further ordered by their
-    remaining columns.
+    remaining columns. Entities with more than ``window_rows`` rows are cut into slices.
     """
     rest = [c for c in df.columns if c not in (entity, period, *tie_break)]
+    hashed = F.pmod(F.xxhash64(entity), F.lit(_HASHES))
+    counts = df.groupBy(hashed.alias("hash")).agg(F.count("*").alias("n"))
+    large = [r["hash"] for r in counts.where(F.col("n") > window_rows).collect()]
+
+    history = Window.partitionBy(entity).orderBy(*[F.col(c).asc_nulls_first() for c in (period, *tie_break, *rest)])
+    small = df.where(~hashed.isin(large)) if large else df
+    found = small.select(*df.columns, *[F.lag(v).over(history).alias(prefix + v) for v in values])
+    if not large:
+        return found
+    return found.unionByName(_previous_in_slices(df.where(hashed.isin(large)), values, entity, period, tie_break, rest, prefix))
+
+
+def _previous_in_slices(
+    df: DataFrame, values: Sequence[str], entity: str, period: str, tie_break: Sequence[str], rest: Sequence[str], prefix: str
+) -> DataFrame:
+    """``previous_in_order`` for entities of any size."""
     order = [F.col(c).asc_nulls_first() for c in (period, *tie_break, *rest, _ROW)]
     rows = df.withColumn(_ROW, F.monotonically_increasing_id())
     rows = rows.repartitionByRange(F.col(entity).asc_nulls_first(), *order).withColumn(_SLICE, F.spark_partition_id())

@@ -39,6 +39,10 @@ def test_top_n_limits_before_the_shuffle(spark):
     assert "WindowGroupLimit" in _plan(df)
 
 
+def test_growth_shuffles_the_panel_once(spark):
+    assert _plan(jobs.growth_divergence(spark, f"{data_root()}/sf0.001")).count("Exchange hashpartitioning") == 1
+
+
 def test_next_subtotals_are_found_without_sorting_names(spark):
     def windows(node):
         below = [node.children().apply(i) for i in range(node.children().size())]

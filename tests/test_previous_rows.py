@@ -93,3 +93,13 @@ def test_one_large_bank_year_split_over_tasks(spark):
         assert spans > 1
     finally:
         spark.conf.set(key, before)
+
+
+def test_only_large_entities_are_cut_into_slices(spark):
+    rows = [(bank, 2000 + i % 7, "P", float(i % 50)) for bank, n in (("a", 900), ("b", 20), ("c", 1), (None, 300)) for i in range(n)]
+    df = spark.createDataFrame(rows, SCHEMA).repartition(8)
+    for limit in (0, 100, 1000):  # all, some and no entities are sliced
+        got = previous_in_order(df, ["npa_ratio"], tie_break=["bank_type", "npa_ratio"], window_rows=limit)
+        assert _norm([tuple(r) for r in got.collect()]) == _norm(_brute(rows))
+        # Slices are stored; the rows of small entities come from the input itself.
+        assert bool(got.inputFiles()) == (limit < 1000)
