@@ -104,7 +104,9 @@ def store_risk_report(lines: DataFrame, target: str, segments: str = "rules") ->
     """
     tables = VersionedTable(lines.sparkSession, target)
     clean = cleaning.clean_report(lines, segments=segments).select(*CLEAN_COLUMNS)
-    staged = {"panel": tables.stage(clean.hint("rebalance", "year"), "panel", partition_by=["year"])}
+    # Every metric reads all years, so the panel keeps the report's order: sorting it into
+    # years would shuffle all of it once more.
+    staged = {"panel": tables.stage(clean, "panel")}
     panel = lines.sparkSession.read.schema(CLEAN_SCHEMA).parquet(staged["panel"])
     for name, result in risk_metrics(panel, tie_break=REPORT_TIE_BREAK).items():
         staged[name] = tables.stage(result, name)
