@@ -88,6 +88,13 @@ def clean_report_stream(
     return _start(report_stream(spark, landing, max_files_per_trigger), process, checkpoint, available_now, interval, None)
 
 
+# What the panel and the files' states are made from.
+_PIECE_COLUMNS = (
+    "line_id", "report_file", "line_no", "block_id", "block_marker", "is_bank_line", "filled_year", "bank_type", "display_name",
+    "gross_npas_value", "gross_advances_value", "npa_ratio_value",
+)
+
+
 def partial_reports_stream(
     spark: SparkSession,
     landing: str,
@@ -111,7 +118,8 @@ def partial_reports_stream(
         before = [s for s in tables.latest_paths() if s.startswith("files/") and s < f"files/{slot}"]
         # Line numbers only grow, so a file's latest state has the greatest one.
         earlier = file_states(tables.read(before)) if before else None
-        lines = materialize(annotate_report(batch, earlier=earlier), "annotated-pieces")
+        # Text cells are left out: what they say is in the parsed columns.
+        lines = materialize(annotate_report(batch, earlier=earlier).select(*_PIECE_COLUMNS), "annotated-pieces")
         panel = bank_lines(lines, keep=("line_no", "block_id"))
         tables.commit(
             {f"panel/{slot}": tables.stage(panel, f"panel/{slot}"), f"files/{slot}": tables.stage(file_states(lines), f"files/{slot}")}
