@@ -30,7 +30,7 @@ from npaflow.functions.names import name_key, trim_spaces
 from npaflow.functions.rules import SUBTOTAL_LABELS, subtotal_label
 
 # Lines per bucket: the most rows any single window task holds.
-DEFAULT_BUCKET_LINES = 1 << 18
+DEFAULT_BUCKET_LINES = 1 << 16
 
 FILE = "report_file"
 ORDER = "line_id"
@@ -80,10 +80,14 @@ def document_structure(
             "_local_marker": F.last("_marker", ignorenulls=True).over(run),
         }
     )
-    summary = df.groupBy(file_col, _BUCKET).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count("_marker").alias("_markers"),
-        F.max_by("_marker", F.when(F.col("_marker").isNotNull(), F.col(order_col))).alias("_last_marker"),
+    # Text in an aggregate forces a sort of its input. So lines are first counted by marker,
+    # and only a bucket's few different markers are sorted.
+    markers = df.groupBy(file_col, _BUCKET, "_marker").agg(F.count(F.lit(1)).alias("_lines"), F.max(order_col).alias("_last"))
+    marked = F.col("_marker").isNotNull()
+    summary = markers.groupBy(file_col, _BUCKET).agg(
+        F.sum("_lines").alias("_n"),
+        F.sum(F.when(marked, F.col("_lines"))).alias("_markers"),
+        F.max_by("_marker", F.when(marked, F.col("_last"))).alias("_last_marker"),
     )
     before = Window.partitionBy(file_col).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(

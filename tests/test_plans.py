@@ -43,6 +43,15 @@ def test_growth_shuffles_the_panel_once(spark):
     assert _plan(jobs.growth_divergence(spark, f"{data_root()}/sf0.001")).count("Exchange hashpartitioning") == 1
 
 
+def test_buckets_are_summed_up_without_sorting_lines(spark):
+    def first_aggregates(node):
+        below = [a for i in range(node.children().size()) for a in first_aggregates(node.children().apply(i))]
+        return below or [node.nodeName()] * node.nodeName().endswith("Aggregate")
+
+    df = jobs.fill_year(spark, f"{data_root()}/sf0.001")
+    assert first_aggregates(df._jdf.queryExecution().sparkPlan()) == ["HashAggregate"]
+
+
 def test_next_subtotals_are_found_without_sorting_names(spark):
     def windows(node):
         below = [node.children().apply(i) for i in range(node.children().size())]

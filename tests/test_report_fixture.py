@@ -91,6 +91,21 @@ def test_blocks_and_line_numbers(spark, bucket):
     assert nums == {i: i for i in range(1, 21)}
 
 
+@pytest.mark.parametrize("bucket", [1, 2, 3, ordered.DEFAULT_BUCKET_LINES])
+def test_repeated_and_missing_markers_carry_over_buckets(spark, bucket):
+    # File a comes back to a year, b has none, and c has its line 20 twice.
+    years = {"a": ["2020", None, "2019", " ", "2020", None, None], "b": [None, ""], "c": ["FY2019", None, "2018"]}
+    cells = [(10 * k + i, name, year) for k, (name, marks) in enumerate(years.items()) for i, year in enumerate(marks)]
+    rows = [(i, name, year, "Bank", None, None, None, LOADED) for i, name, year in [*cells, cells[9]]]
+    found = ordered.document_structure(spark.createDataFrame(rows, REPORT_SCHEMA), bucket_lines=bucket)
+    got = sorted((r["line_id"], r["line_no"], r["block_id"], r["block_marker"] or "") for r in found.collect())
+    assert got == [
+        (0, 1, 1, "2020"), (1, 2, 1, "2020"), (2, 3, 2, "2019"), (3, 4, 2, "2019"), (4, 5, 3, "2020"), (5, 6, 3, "2020"), (6, 7, 3, "2020"),
+        (10, 1, 0, ""), (11, 2, 0, ""),
+        (20, 1, 1, "FY2019"), (20, 2, 2, "FY2019"), (21, 3, 2, "FY2019"), (22, 4, 3, "2018"),
+    ]
+
+
 def test_first_filing_dedup_removes_repeat(spark):
     clean = cleaning.clean_report(report(spark))
     kept = {r["line_id"] for r in cleaning.keep_first_filing(clean).collect()}
