clean_report_dedup: parse numbers before lines are shuffled

Symptom: the job shuffles many times the size of the report.
Evidence: over 3 million lines (55 MB) it shuffled 498 MB, of which 183 MB were whole lines with the text of their number cells, moved only to fill in years.
Fix: all cleaning jobs parse the numbers first, so the text of the cells is neither shuffled nor sorted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1830 -> 1272 s, shuffle 5.33 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.59 GB, longest task 45 -> 27 s, peak JVM execution memory of a task 504 -> 605 MB; at 6 GB of input CPU 8746 -> 5378 s, shuffle 32.66 -> 29.99 GB, spill 0.00 -> 0.00 GB, read 10.62 -> 10.62 GB, longest task 58 -> 46 s, peak JVM execution memory of a task 742 -> 508 MB; with hot keys, at 1 GB of input CPU 1341 -> 1248 s, shuffle 5.24 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.55 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 504 -> 605 MB.

@@ -91,7 +91,9 @@ def annotate_report(
     """
     if segments not in ("rules", "subtotals", "both"):
         raise ValueError("segments must be 'rules', 'subtotals' or 'both'")
-    s = document_structure(lines, bucket_lines=bucket_lines)
+    # Numbers are parsed first: they are shorter than their text when the lines are shuffled and sorted.
+    numbers = {f"{out}_value": parse_amount(cell, null_tokens) for cell, out in NUMBER_CELLS.items()}
+    s = document_structure(lines.withColumns(numbers), bucket_lines=bucket_lines)
     if earlier is not None:
         s = continue_files(s, earlier)
     s = normalize_names(s)
@@ -104,9 +106,6 @@ def annotate_report(
             "filled_year": year_from_marker("block_marker"),
             "rule_bank_type": classify_segment(F.col("name_key"), rules),
             "is_bank_line": ~is_summary_name(F.col("name_key"), (*SUMMARY_PHRASES, *(F.lower(F.lit(p)) for p in more_phrases if p))),
-            "gross_npas_value": parse_amount("gross_npas", null_tokens),
-            "gross_advances_value": parse_amount("gross_advances", null_tokens),
-            "npa_ratio_value": parse_amount("gross_npas_to_gr", null_tokens),
         }
     )
     if segments == "rules":

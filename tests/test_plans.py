@@ -3,6 +3,7 @@ filters and column pruning reaching the scan."""
 
 import pytest
 
+from npaflow.operators import cleaning
 from npaflow.plans import jobs
 from tests.conftest import data_root
 
@@ -52,11 +53,22 @@ def test_buckets_are_summed_up_without_sorting_lines(spark):
     assert first_aggregates(df._jdf.queryExecution().sparkPlan()) == ["HashAggregate"]
 
 
-def test_next_subtotals_are_found_without_sorting_names(spark):
+def _window_inputs(df) -> list[str]:
+    """The columns that each window of the plan sorts."""
     def windows(node):
         below = [node.children().apply(i) for i in range(node.children().size())]
         own = [below[0].output().toString()] if node.nodeName() == "Window" else []
         return own + [w for child in below for w in windows(child)]
 
-    found = windows(jobs.backfill_segment(spark, f"{data_root()}/sf0.001")._jdf.queryExecution().optimizedPlan())
+    return windows(df._jdf.queryExecution().optimizedPlan())
+
+
+def test_next_subtotals_are_found_without_sorting_names(spark):
+    found = _window_inputs(jobs.backfill_segment(spark, f"{data_root()}/sf0.001"))
     assert found and not any("banks#" in columns for columns in found)
+
+
+def test_years_are_filled_without_sorting_the_text_of_numbers(spark):
+    found = _window_inputs(cleaning.clean_report(jobs.read_report(spark, f"{data_root()}/sf0.001")))
+    assert any("gross_npas_value#" in columns for columns in found)
+    assert not any(f"{cell}#" in columns for columns in found for cell in cleaning.NUMBER_CELLS)
