report_as_of: find both panels in one shuffle of the filings

Symptom: the report shuffles many times the size of its input.
Evidence: over 3 million lines (55 MB) it shuffled 467 MB. All bank-years were shuffled twice, once for today's panel and once for that before the cutoff, with a column that no ratio needs.
Fix: latest_filings can also return the latest of the rows that meet a condition, so one shuffle finds both panels. Rows without a year and the unused column are dropped first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1372 -> 957 s, shuffle 5.85 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.16 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 8806 -> 4085 s, shuffle 35.57 -> 18.99 GB, spill 8.28 -> 3.52 GB, read 11.19 -> 6.92 GB, longest task 50 -> 33 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 1800 -> 949 s, shuffle 5.77 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.13 GB, longest task 45 -> 25 s, peak JVM execution memory of a task 503 -> 336 MB.

@@ -25,16 +25,20 @@ def report_as_of(clean: DataFrame, cutoff: dt.datetime) -> DataFrame:
 
     Columns: year, bank_type, earlier_npa_ratio, current_npa_ratio, ratio_change, late_rows (4 places).
     """
-    clean = materialize(clean, "filings")
     late = F.col("loaded_at") >= F.lit(cutoff)
-
-    def sums(filings: DataFrame, name: str) -> DataFrame:
-        complete = latest_filings(filings).dropna(subset=["year", "gross_npas", "gross_advances"])
-        ratio = F.try_divide(F.sum("gross_npas"), F.sum("gross_advances")) * 100
-        return complete.groupBy("year", "bank_type").agg(ratio.alias(name), F.count_if(late).alias("late_rows"))
-
-    both = sums(clean, "current").unionByName(sums(clean.where(~late), "earlier"), allowMissingColumns=True)
-    ratios = both.groupBy("year", "bank_type").agg(F.max("earlier").alias("earlier"), F.max("current").alias("current"), F.sum("late_rows").alias("late_rows"))
+    filings = materialize(clean.where(F.col("year").isNotNull()).drop("npa_ratio"), "filings")
+    # One shuffle finds the rows of both panels; each bank-year then becomes a row per panel.
+    latest = latest_filings(filings, among=~late)
+    cells = ("bank_type", "gross_npas", "gross_advances", "loaded_at")
+    rows = F.stack(F.lit(2), F.lit("current"), *[F.col(c) for c in cells], F.lit("earlier"), *[F.col(f"among.{c}") for c in cells])
+    complete = latest.select("year", rows.alias("panel", *cells)).dropna(subset=["gross_npas", "gross_advances"])
+
+    def ratio(panel: str) -> Column:
+        npas, advances = (F.sum(F.when(F.col("panel") == panel, F.col(c))) for c in ("gross_npas", "gross_advances"))
+        return (F.try_divide(npas, advances) * 100).alias(panel)
+
+    late_rows = F.count_if((F.col("panel") == "current") & late).alias("late_rows")
+    ratios = complete.groupBy("year", "bank_type").agg(ratio("earlier"), ratio("current"), late_rows)
     return ratios.select(
         "year",
         "bank_type",

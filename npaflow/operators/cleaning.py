@@ -17,7 +17,7 @@ reduced before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from npaflow.functions.names import display_name, name_key
@@ -174,16 +174,25 @@ def keep_first_filing(clean: DataFrame) -> DataFrame:
     return kept.select(*[F.col(c) if c in ("banks", "year") else F.col(f"_row.{c}").alias(c) for c in clean.columns])
 
 
-def latest_filings(clean: DataFrame, then_by: tuple[str, ...] = ()) -> DataFrame:
+def latest_filings(clean: DataFrame, then_by: tuple[str, ...] = (), among: Column | None = None) -> DataFrame:
     """One row per (banks, year): latest ``loaded_at``, then greatest ``line_id``, then ``then_by``.
 
     The rule is a maximum, so merging batches in any order, or one at a time,
-    gives the same panel.
+    gives the same panel. With a condition ``among``, a column ``among`` also holds the latest
+    of the rows that meet it (a struct, NULL if there is none).
     """
     order = ("loaded_at", "line_id", *then_by)
     rest = [c for c in clean.columns if c not in ("banks", "year", *order)]
-    kept = clean.groupBy("banks", "year").agg(F.max(F.struct(*order, *rest)).alias("_row"))
-    return kept.select(*[F.col(c) if c in ("banks", "year") else F.col(f"_row.{c}").alias(c) for c in clean.columns])
+    row = F.struct(*order, *rest)
+    if among is None:
+        kept = clean.groupBy("banks", "year").agg(F.max(row).alias("_row"))
+    else:
+        # The other rows have a maximum of their own, so that no row is shuffled twice.
+        met = F.coalesce(among, F.lit(False))
+        kept = clean.groupBy("banks", "year").agg(F.max(F.when(met, row)).alias("among"), F.max(F.when(~met, row)).alias("_others"))
+        kept = kept.withColumn("_row", F.greatest("among", "_others"))
+    columns = [F.col(c) if c in ("banks", "year") else F.col(f"_row.{c}").alias(c) for c in clean.columns]
+    return kept.select(*columns, *([] if among is None else ["among"]))
 
 
 def merge_filings(stored: DataFrame, updates: DataFrame) -> DataFrame:
